@@ -101,3 +101,14 @@ def read_members(
     for ok in oks:
         all_ok = all_ok & ok
     return staged.select(*keep, *values, all_ok.alias("_members_ok"))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Return ``df`` with its columns computed once, behind a plan barrier.
+
+    The optimizer pushes filters down through projections by substituting
+    column definitions, which would copy a costly parse into every predicate
+    that reads its result.  Passing the row through a one-row ``inline``
+    generator keeps later filters above the parse, so each body is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

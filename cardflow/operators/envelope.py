@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.json import Member, json_object, kind, member, read_members
+from cardflow.functions.json import Member, json_object, kind, member, read_members, settle
 from cardflow.functions.text import utc_timestamp_from_text
 from cardflow.operators.split import first_failure, split
 
@@ -86,17 +86,19 @@ def classify_messages(messages: DataFrame, value_col: str) -> DataFrame:
             ("missing id", F.col("id").isNotNull()),
         ]
     )
-    return staged.select(
-        *keep,
-        *[
-            (utc_timestamp_from_text(F.col(n)) if n == "created_at" else F.col(n)).alias(n)
-            for n in TRANSACTION_FIELDS
-        ],
-        reason.alias("reason"),
-    ).select(
-        *keep,
-        *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in TRANSACTION_FIELDS],
-        "reason",
+    return settle(
+        staged.select(
+            *keep,
+            *[
+                (utc_timestamp_from_text(F.col(n)) if n == "created_at" else F.col(n)).alias(n)
+                for n in TRANSACTION_FIELDS
+            ],
+            reason.alias("reason"),
+        ).select(
+            *keep,
+            *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in TRANSACTION_FIELDS],
+            "reason",
+        )
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.json import Member, json_object, read_members
+from cardflow.functions.json import Member, json_object, read_members, settle
 from cardflow.operators.split import first_failure, split
 
 # Members of a request body, in the order of the request contract.
@@ -46,10 +46,12 @@ def parse_body(df: DataFrame, body_col: str = "body") -> DataFrame:
     staged = df.select(*keep, json_object(F.col(body_col)).alias("_v"))
     staged = read_members(staged, "_v", REQUEST_MEMBERS, keep=keep + ["_v"])
     readable = F.col("_v").isNotNull() & F.col("_members_ok")
-    return staged.select(
-        *keep,
-        readable.alias("readable"),
-        *[F.when(readable, F.col(n)).alias(n) for n in REQUEST_FIELDS],
+    return settle(
+        staged.select(
+            *keep,
+            readable.alias("readable"),
+            *[F.when(readable, F.col(n)).alias(n) for n in REQUEST_FIELDS],
+        )
     )
 
 

@@ -18,3 +18,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` under ``root`` as a file stream.
+
+    The file source watches a folder, so the table's folder is watched with a
+    name filter; a table stored as a folder of files is watched directly.
+    """
+    reader = spark.readStream
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    path = table_path(root, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
