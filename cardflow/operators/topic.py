@@ -156,11 +156,17 @@ def heavy_hitters(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_accounts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per creation day."""
+def approx_distinct_accounts(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct accounts per creation day.
+
+    The Apache DataSketches HLL sketch (``hll_sketch_agg``) is mergeable, so
+    each task builds one per day and the exchange carries sketches, not
+    accounts.  With ``lg_k`` 14 the relative standard error is under 1%, and
+    small days are counted exactly.
+    """
     d = decoded(records).filter(F.col("created_at").isNotNull())
     return d.groupBy(F.to_date("created_at").alias("dt")).agg(
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("accounts_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).cast("double").alias("accounts_estimate")
     )
 
 
