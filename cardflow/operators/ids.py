@@ -1,36 +1,34 @@
 """Dense, increasing ids over a whole table, as a serial key gives.
 
-A global ``row_number`` would sort everything in one task.  Instead the order
-key is cut into ranges at approximate quantiles, each range is numbered in its
-own task, and each range's offset is the running count of the ranges before
-it.  The offsets table has one row per range, a size fixed by the number of
-ranges and not by the data, so it is broadcast.  The result does not depend on
-how the input is partitioned.
+A global ``row_number`` would sort everything in one task.  Instead the rows
+are range-partitioned on the order key (Spark samples the key to choose the
+cut points), sorted within each range, and numbered locally; each range's
+offset is the running count of the ranges before it.  The numbered rows are
+written once with ``checkpoint()`` so the counts and the final ids come from
+the same materialised ranges, and a lost executor does not renumber anything.
+The offsets table has one row per range, a size set by the number of ranges
+and not by the data, so it is broadcast.  The result does not depend on how
+the input is partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import math
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-def _range_of(c: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Index of the range holding ``c``: a balanced tree of comparisons."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c <= F.lit(bounds[mid]), _range_of(c, bounds, lo, mid)).otherwise(
-        _range_of(c, bounds, mid + 1, hi)
-    )
+# Rows per range when the range count is derived from the input size.
+ROWS_PER_RANGE = 2_000_000
+LOCAL_BITS = 33
 
 
-def range_bounds(keys: DataFrame, key: str, ranges: int) -> list:
-    """Approximate quantile cut points of ``key``; at most ``ranges - 1`` of them."""
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = keys.approxQuantile(key, probs, 1.0 / (4 * ranges))
-    return sorted(set(cuts))
+def range_count(df: DataFrame, key_source: DataFrame | None) -> int:
+    """Ranges to number in: the shuffle partitions, more for large inputs."""
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if key_source is not None:
+        n = max(n, math.ceil(key_source.count() / ROWS_PER_RANGE))
+    return n
 
 
 def assign_ids(
@@ -43,27 +41,28 @@ def assign_ids(
 ) -> DataFrame:
     """Give rows ids ``start, start+1, ...`` in ``order_by`` order.
 
-    ``order_by`` names a non-null column or a list whose first entry is
-    bucketed on; ties on it are broken by the rest.  ``key_source`` may supply
-    the cut points from a cheaper frame holding the same key (for example the
-    raw table before filtering); only balance, never correctness, depends on it.
+    ``key_source`` is an optional cheap frame with as many or more rows (for
+    example the raw table's key column) used only to size the ranges.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    key = order_cols[0]
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = range_bounds(key_source if key_source is not None else df, key, ranges)
-    bucketed = df.withColumn("_range", _range_of(F.col(key), bounds, 0, len(bounds)))
-    counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    n = ranges or range_count(df, key_source)
+    staged = (
+        df.repartitionByRange(n, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    located = staged.withColumn("_range", F.shiftright("_mid", LOCAL_BITS)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
+    )
+    counts = located.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    numbered = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in order_cols]))
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    return numbered.join(F.broadcast(offsets), "_range").select(
-        (F.lit(start) + F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias(id_col),
+    return located.join(F.broadcast(offsets), "_range").select(
+        (F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint").alias(id_col),
         *[c for c in df.columns if c != id_col],
     )

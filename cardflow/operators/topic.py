@@ -171,21 +171,43 @@ def approx_distinct_accounts(records: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def apply_retention(
-    records: DataFrame, as_of: str, hours: int = 24, max_bytes: int = 268_435_456
+    records: DataFrame,
+    as_of: str,
+    hours: int = 24,
+    max_bytes: int = 268_435_456,
+    offsets_per_block: int = 1_000_000,
 ) -> DataFrame:
     """Records kept by the topic's age and size limits at ``as_of``.
 
     A record is kept when it is at most ``hours`` old and the bytes of it and
-    all newer records of its partition are at most ``max_bytes``; both limits
-    are inclusive and apply per record.  The age filter runs first; the running
-    byte sum is a window per topic partition.
+    all newer records (greater offsets) of its partition are at most
+    ``max_bytes``; both limits are inclusive and apply per record.
+
+    The running byte sum from the head of each partition is computed in
+    blocks of ``offsets_per_block`` offsets: block totals are a small
+    aggregate whose suffix sums give each block's offset, and the sum within a
+    block is a window over at most one block.  No task holds more than one
+    block of one partition, however long the partition.
     """
     as_of_ts = F.lit(as_of).cast("timestamp")
-    existing = records.filter(F.col("broker_ts") <= as_of_ts).withColumn("size_bytes", utf8_length(F.col("msg_value")))
-    w = Window.partitionBy("topic", "kpartition").orderBy(F.col("koffset").desc()).rowsBetween(
+    existing = records.filter(F.col("broker_ts") <= as_of_ts).select(
+        "topic", "kpartition", "koffset", "broker_ts", utf8_length(F.col("msg_value")).alias("size_bytes"),
+        F.floor(F.col("koffset") / F.lit(offsets_per_block)).cast("bigint").alias("_block"),
+    )
+    blocks = existing.groupBy("topic", "kpartition", "_block").agg(F.sum("size_bytes").alias("_bytes"))
+    later = Window.partitionBy("topic", "kpartition").orderBy(F.col("_block").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    block_offsets = blocks.select(
+        "topic", "kpartition", "_block", F.coalesce(F.sum("_bytes").over(later), F.lit(0)).alias("_after")
+    )
+    within = Window.partitionBy("topic", "kpartition", "_block").orderBy(F.col("koffset").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    newer = existing.withColumn("_newer_bytes", F.sum("size_bytes").over(w))
+    newer = existing.withColumn("_in_block", F.sum("size_bytes").over(within)).join(
+        block_offsets, ["topic", "kpartition", "_block"]
+    )
     return newer.filter(
-        (F.col("broker_ts") >= as_of_ts - F.expr(f"INTERVAL {int(hours)} HOURS")) & (F.col("_newer_bytes") <= max_bytes)
+        (F.col("broker_ts") >= as_of_ts - F.expr(f"INTERVAL {int(hours)} HOURS"))
+        & (F.col("_after") + F.col("_in_block") <= max_bytes)
     ).select("topic", "kpartition", "koffset", "broker_ts", "size_bytes")

@@ -78,12 +78,14 @@ def ingest_quality_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
     A body repeats when an earlier request (smaller ``request_seq``) carried
     the same text; the first request per body is found by a partial
-    aggregation on the body and joined back.
+    aggregation and joined back.  Both are keyed on the SHA-256 of the body,
+    so the exchanges carry 32 bytes per row instead of bodies of up to
+    thousands of characters.
     """
-    req = requests_of(spark, root)
+    req = requests_of(spark, root).withColumn("_h", F.sha2(F.col("body"), 256))
     c = classify_requests(req)
-    first = req.filter(F.col("body").isNotNull()).groupBy("body").agg(F.min("request_seq").alias("_first"))
-    flagged = c.join(first, "body", "left").withColumn(
+    first = req.filter(F.col("body").isNotNull()).groupBy("_h").agg(F.min("request_seq").alias("_first"))
+    flagged = c.join(first, "_h", "left").withColumn(
         "_repeated", F.coalesce(F.col("request_seq") > F.col("_first"), F.lit(False))
     )
     return flagged.groupBy(F.to_date("received_at").alias("dt")).agg(

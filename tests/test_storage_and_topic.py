@@ -50,3 +50,13 @@ def test_retention_limits_are_inclusive(spark):
     kept = apply_retention(spark.createDataFrame(rows, RECORDS), "2024-01-31T00:00:00Z", hours=24, max_bytes=20)
     got = {(r["kpartition"], r["koffset"]) for r in kept.collect()}
     assert got == {(0, 1), (1, 1), (1, 2)}
+
+
+def test_retention_blocks_do_not_change_the_result(spark, sf):
+    from cardflow.sources.tables import read_table
+
+    records = read_table(spark, sf, "topic_log")
+    args = ("2024-03-31T00:00:00Z", 24 * 30, 200_000)
+    one = {tuple(r) for r in apply_retention(records, *args).collect()}
+    many = {tuple(r) for r in apply_retention(records, *args, offsets_per_block=7).collect()}
+    assert one == many and len(one) > 0
