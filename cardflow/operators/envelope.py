@@ -59,12 +59,13 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
     return tx.select(F.col("id"), F.col("account_id").alias("msg_key"), envelope_value().alias("msg_value"))
 
 
-def classify_messages(messages: DataFrame, value_col: str) -> DataFrame:
+def classify_messages(messages: DataFrame, value_col: str, keep_text: bool = True) -> DataFrame:
     """Messages with the eight typed fields and ``reason`` (NULL when they decode).
 
-    ``created_at`` becomes a UTC timestamp; other input columns are kept.
+    ``created_at`` becomes a UTC timestamp; other input columns are kept, the
+    message text only when ``keep_text`` is true.
     """
-    keep = [c for c in messages.columns if c not in TRANSACTION_FIELDS]
+    keep = [c for c in messages.columns if c not in TRANSACTION_FIELDS and (keep_text or c != value_col)]
     staged = messages.select(*keep, json_object(F.col(value_col)).alias("_v"))
     staged = staged.select(
         *keep, "_v",
@@ -110,5 +111,6 @@ def decode_envelope(messages: DataFrame, value_col: str = "msg_value") -> tuple[
 
 
 def decoded(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Only the messages that decode, with their typed fields."""
-    return decode_envelope(messages, value_col)[0]
+    """Only the messages that decode, with their typed fields; the text is dropped."""
+    classified = classify_messages(messages, value_col, keep_text=False)
+    return classified.filter(F.col("reason").isNull()).drop("reason")

@@ -36,13 +36,14 @@ DEFAULT_CURRENCY = "USD"
 INITIAL_STATUS = "pending"
 
 
-def parse_body(df: DataFrame, body_col: str = "body") -> DataFrame:
+def parse_body(df: DataFrame, body_col: str = "body", keep_body: bool = True) -> DataFrame:
     """Add ``readable`` and the five typed request fields parsed from ``body_col``.
 
     The fields are NULL when the body is not readable.  The input columns are
-    kept, except any that share a field name.
+    kept, except any that share a field name, and the body itself when
+    ``keep_body`` is false (so later stages do not carry the raw text).
     """
-    keep = [c for c in df.columns if c not in REQUEST_FIELDS]
+    keep = [c for c in df.columns if c not in REQUEST_FIELDS and (keep_body or c != body_col)]
     staged = df.select(*keep, json_object(F.col(body_col)).alias("_v"))
     staged = read_members(staged, "_v", REQUEST_MEMBERS, keep=keep + ["_v"])
     readable = F.col("_v").isNotNull() & F.col("_members_ok")
@@ -77,9 +78,9 @@ def admission_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
-def classify_requests(requests: DataFrame) -> DataFrame:
+def classify_requests(requests: DataFrame, keep_body: bool = True) -> DataFrame:
     """Parsed requests with ``accepted`` (never NULL) and the first failed rule as ``reason``."""
-    parsed = parse_body(requests)
+    parsed = parse_body(requests, keep_body=keep_body)
     reason = first_failure(admission_rules())
     return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
@@ -107,5 +108,5 @@ def apply_defaults(accepted: DataFrame, received_col: str = "received_at") -> Da
 
 def accepted_transactions(requests: DataFrame) -> DataFrame:
     """Accepted requests with defaults applied, without ids."""
-    classified = classify_requests(requests).filter(F.col("accepted")).drop("reason", "accepted", "readable")
-    return apply_defaults(classified)
+    classified = classify_requests(requests, keep_body=False).filter(F.col("accepted"))
+    return apply_defaults(classified.drop("reason", "accepted", "readable"))
