@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.schemas import TABLE_SCHEMAS
 
 
+# Tables whose rows carry raw text that every job parses; their scans are
+# spread over the cluster's cores when they arrive in too few splits.
+TEXT_TABLES = frozenset({"tx_requests", "topic_log", "archive_lines", "access_log_lines"})
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -17,7 +22,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    which would then parse every body alone.  Such a scan is redistributed
+    round-robin over the default parallelism; a large table, which already
+    arrives in many splits, is left as it is, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
