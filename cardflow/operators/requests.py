@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.json import Member, json_object, read_members, settle
 from cardflow.operators.split import first_failure, split
 
-# Members of a request body, in the order of the request contract.
+# Members of a request body, in their documented order.
 REQUEST_MEMBERS = (
     Member("account_id", "string"),
     Member("amount", "number", "decimal(18,2)"),

@@ -134,7 +134,7 @@ def write_raw_requests_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derby_url(spark: SparkSession, name: str) -> str:
-    """An embedded, in-memory Derby database private to this driver process."""
+    """An embedded, in-memory Derby database private to this Spark application."""
     return f"jdbc:derby:memory:{name}-{fresh_dir(spark, 'db').rsplit('-', 1)[-1]};create=true"
 
 

@@ -55,7 +55,7 @@ SELECT object_key, count(*) AS versions, count(*) FILTER (WHERE is_delete_marker
 FROM object_versions GROUP BY 1
 """
 
-ORACLE_SQL = {
+QUERY_SQL = {
     "order_status_stats": ORDER_STATUS_STATS_SQL,
     "orders_daily_revenue": ORDERS_DAILY_REVENUE_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,

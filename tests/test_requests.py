@@ -150,7 +150,7 @@ def test_ids_do_not_depend_on_partitioning(spark):
 
 
 def test_parse_matches_python_json_on_stored_requests(spark, sf):
-    from tests.reference import parse_request
+    from tests.rules import parse_request
 
     from cardflow.sources.tables import read_table
 
