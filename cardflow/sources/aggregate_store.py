@@ -8,6 +8,7 @@ write complete days: a day written with only some of its keys loses the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardflow.session import fresh_dir
 
@@ -28,10 +29,12 @@ def write_aggregate(df: DataFrame, root: str, name: str, day_col: str = "dt") ->
 
 
 def read_aggregate(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(aggregate_path(root, name))
+    """Read an aggregate back; with ``schema``, in that schema's column order."""
+    if schema is None:
+        return spark.read.parquet(aggregate_path(root, name))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.read.schema(schema).parquet(aggregate_path(root, name)).select(*schema.fieldNames())
 
 
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
