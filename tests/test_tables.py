@@ -111,3 +111,18 @@ def test_upsert_keeps_other_statuses(spark):
     assert got[(dt.date(2024, 1, 19), "completed")] == 9
     assert got[(dt.date(2024, 1, 19), "pending")] == 1
     assert len(got) == 4
+
+
+def test_jdbc_round_trip_in_key_ranges(spark):
+    from cardflow.plans.requests import DERBY, derby_url
+    from cardflow.sources.jdbc import read_jdbc, write_jdbc
+
+    url = derby_url(spark, "rangetest")
+    rows = spark.createDataFrame(SEED + [(100, None, None, None, None)], SALE)
+    write_jdbc(rows, url, "SALE", column_types="id BIGINT, order_date DATE, amount DECIMAL(10,2), customer_id INTEGER",
+               properties=DERBY)
+    for parts in (1, 3, 7):
+        back = read_jdbc(spark, url, "SALE", split="id", partitions=parts, properties=DERBY)
+        assert sorted(tuple(r) for r in back.select(*rows.columns).collect()) == sorted(tuple(r) for r in rows.collect())
+    write_jdbc(rows, url, "SALE", key="id", properties=DERBY)
+    assert read_jdbc(spark, url, "SALE", properties=DERBY).count() == 6
