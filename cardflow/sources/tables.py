@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.schemas import TABLE_SCHEMAS
@@ -35,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     arrives in many splits, is left as it is, so no shuffle is added at scale.
     Filters and column pruning still reach the scan below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,7 +62,10 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    """True when ``path`` is a folder, asked of the path's Hadoop file system."""
+    try:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    except AttributeError:
+        return os.path.isdir(path.removeprefix("file:"))
