@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardflow.session import fresh_dir
 
 
 def aggregate_path(root: str, name: str) -> str:
@@ -35,10 +34,3 @@ def read_aggregate(spark: SparkSession, root: str, name: str, schema=None) -> Da
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.read.schema(schema).parquet(aggregate_path(root, name)).select(*schema.fieldNames())
-
-
-def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Materialise ``df`` in the scratch area, so it can replace its own source."""
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

@@ -62,7 +62,7 @@ SELECT feed_seq, id,
        CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(event_date AS DATE) END AS event_date,
        CASE WHEN regexp_full_match(trim(score, ' 	
 
-'), '-?[0-9]+(\.[0-9]+)?')
+'), '-?[0-9]+([.][0-9]+)?')
             THEN TRY_CAST(round(CAST(trim(score, ' 	
 
 ') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END AS amount,
