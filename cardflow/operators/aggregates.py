@@ -32,12 +32,16 @@ def transaction_totals(tx: DataFrame, by: tuple[str, ...] = TOTALS_KEYS) -> Data
 
 
 def daily_currency_mix(tx: DataFrame) -> DataFrame:
-    """Per day and currency: count, total and the share of the day's count."""
+    """Per day and currency: count, total and the share of the day's count.
+
+    The day's count is a window over the aggregated rows (one per currency),
+    so the input is aggregated once and only the small result is re-shuffled.
+    """
     per = transaction_totals(tx, by=())
-    day = per.groupBy("dt").agg(F.sum("tx_count").alias("_day_count"))
-    return per.join(day, "dt").select(
+    day_count = F.sum("tx_count").over(Window.partitionBy("dt"))
+    return per.select(
         "dt", "currency", "tx_count", "total_amount",
-        (F.col("tx_count") / F.col("_day_count")).cast("double").alias("count_share"),
+        (F.col("tx_count") / day_count).cast("double").alias("count_share"),
     )
 
 

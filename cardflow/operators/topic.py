@@ -143,12 +143,12 @@ def reconcile(topic_tx: DataFrame, archive_tx: DataFrame) -> DataFrame:
 def heavy_hitters(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts whose share of decoding records is at least ``min_share``.
 
-    Counts per account are exact and aggregated map side; the total is a
-    one-row aggregate joined by broadcast.
+    Counts per account are exact and aggregated map side; the total is summed
+    from those counts, so the messages are decoded once, and joined as a
+    one-row broadcast.
     """
-    d = decoded(records)
-    per = d.groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = d.agg(F.count(F.lit(1)).alias("_total"))
+    per = decoded(records).groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = per.agg(F.sum("_n").alias("_total"))
     return (
         per.crossJoin(F.broadcast(total))
         .filter(F.col("account_id").isNotNull() & (F.col("_n") >= F.col("_total") * F.lit(min_share)))
