@@ -143,11 +143,12 @@ def reconcile(topic_tx: DataFrame, archive_tx: DataFrame) -> DataFrame:
 def heavy_hitters(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts whose share of decoding records is at least ``min_share``.
 
-    Counts per account are exact and aggregated map side; the total is summed
-    from those counts, so the messages are decoded once, and joined as a
-    one-row broadcast.
+    Counts per account are exact and aggregated map side.  They are written
+    once with ``checkpoint()`` (one row per account), so the messages are
+    decoded once; the total is summed from them and joined as a one-row
+    broadcast.
     """
-    per = decoded(records).groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"))
+    per = decoded(records).groupBy("account_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = per.agg(F.sum("_n").alias("_total"))
     return (
         per.crossJoin(F.broadcast(total))
