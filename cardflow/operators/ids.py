@@ -19,16 +19,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per range when the range count is derived from the input size.
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 1_000_000
 LOCAL_BITS = 33
 
 
-def range_count(df: DataFrame, key_source: DataFrame | None) -> int:
-    """Ranges to number in: the shuffle partitions, more for large inputs."""
-    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if key_source is not None:
-        n = max(n, math.ceil(key_source.count() / ROWS_PER_RANGE))
-    return n
+def range_count(df: DataFrame, key_source: DataFrame | None, rows: int | None = None) -> int:
+    """Ranges to number in: one per million rows when the size is known.
+
+    The size comes from ``rows`` or from counting ``key_source`` (a cheap
+    frame such as one Parquet column, whose count the footers answer);
+    without either, the session's shuffle partitions are used.
+    """
+    if rows is None and key_source is not None:
+        rows = key_source.count()
+    if rows is None:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, math.ceil(rows / ROWS_PER_RANGE))
 
 
 def assign_ids(
@@ -38,14 +44,16 @@ def assign_ids(
     id_col: str = "id",
     ranges: int | None = None,
     key_source: DataFrame | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Give rows ids ``start, start+1, ...`` in ``order_by`` order.
 
     ``key_source`` is an optional cheap frame with as many or more rows (for
-    example the raw table's key column) used only to size the ranges.
+    example the raw table's key column) used only to size the ranges;
+    ``rows`` may give that size directly.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    n = ranges or range_count(df, key_source)
+    n = ranges or range_count(df, key_source, rows)
     staged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
