@@ -12,6 +12,7 @@ from cardflow.schemas import TABLE_SCHEMAS
 # Tables whose rows carry raw text that every job parses; their scans are
 # spread over the cluster's cores when they arrive in too few splits.
 TEXT_TABLES = frozenset({"tx_requests", "topic_log", "archive_lines", "access_log_lines"})
+SPREAD_FACTOR = 8
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,15 +34,17 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one file with one row group is read by a single task,
     which would then parse every body alone.  Such a scan is redistributed
-    round-robin over the default parallelism; a large table, which already
-    arrives in many splits, is left as it is, so no shuffle is added at scale.
-    Filters and column pruning still reach the scan below the repartition.
+    round-robin over up to eight times as many tasks, at most the default
+    parallelism; a large table, which already arrives in many splits, is left
+    as it is, so no shuffle is added at scale.  Filters and column pruning
+    still reach the scan below the repartition.
     """
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
+        cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
+    target = min(cores, splits * SPREAD_FACTOR)
     return df.repartition(target) if splits < target else df
 
 
