@@ -45,8 +45,11 @@ def dash_null(c: Column) -> Column:
 
 
 def percent_decode(c: Column) -> Column:
-    """Decode %XX escapes only; a plus sign stays a plus sign."""
-    return F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    """Decode %XX escapes only; a plus sign stays a plus sign.
+
+    Text with a malformed escape is kept as it is rather than lost.
+    """
+    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
 
 
 def action_of(operation: Column) -> Column:
