@@ -73,3 +73,15 @@ def test_sketch_tolerances(spark, sf):
         for q, p in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i + 1 for i, x in enumerate(v) if x == p]
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_keys_keep_plus_signs_and_malformed_escapes(spark):
+    # Made-up access-log lines.
+    lines = [
+        'own bkt [19/Jan/2024:10:00:38 +0000] 192.0.2.3 - R1 REST.GET.OBJECT a+b%20c.json "GET /a+b%20c.json HTTP/1.1" 200 - 1 1 1 1 "-" "x" -',
+        'own bkt [19/Jan/2024:10:00:38 +0000] 192.0.2.3 - R2 REST.GET.OBJECT d%2x.json "GET /d%2x.json HTTP/1.1" 200 - 1 1 1 1 "-" "x" -',
+    ]
+    df = spark.createDataFrame([("access-logs/f", l) for l in lines], "log_object string, line string")
+    records, _ = read_access_logs(df)
+    got = {r["request_id"]: r["object_key"] for r in records.collect()}
+    assert got == {"R1": "a+b c.json", "R2": "d%2x.json"}
