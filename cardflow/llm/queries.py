@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import quality, secrets
+from cardflow.llm import (
+    html_text,
+    language,
+    mixing,
+    personal_data,
+    piece_encoding,
+    quality,
+    secrets,
+    vector_search,
+)
+from cardflow.llm.expressions import words
 from cardflow.sources.tables import read_table
 
 
@@ -42,3 +54,55 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in every document, with their places."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return _found(secrets.find_secrets(docs), "secrets", ("assign", "access", "hex"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document, with its places."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).drop("text")
+    return _found(found, "personal_data", ("email", "ip", "card", "phone"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size and digests of every document's encoding and of the text decoded from it.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model``; the environment variable
+    TOKENIZER_DIR names it if it is not given.
+    """
+    codec = piece_encoding.PieceCodec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return docs.withColumn("decoded", codec.decode(F.col("ids"))).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    profiles = language.learn_profiles(docs.filter(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document a mix of all sources by weight takes."""
+    docs = read_table(spark, sf_dir, "documents")
+    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
+    return mixing.mix(sized).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
