@@ -4,7 +4,8 @@ A profile lists the most frequent runs of one to three letters of a language in
 order.  A text is compared with every profile by how far its own most frequent
 runs are out of place; the nearest language wins.  Profiles are learned from at
 most ``SAMPLE`` labelled documents of each language, chosen by a hash of their
-id, which is ample for a few hundred ranks.
+id, which is ample for a few hundred ranks.  The languages' counts tell below
+which hash to look, so only about twice the sample is moved.
 
 Case, digits and punctuation do not matter.  A text that is null or has no
 letter is ``und`` with score 0; ties go to the language that sorts first.
@@ -56,7 +57,12 @@ def ranked_runs(text: str | None, ranks: int = RANKS) -> np.ndarray:
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> dict[str, np.ndarray]:
     """The profile of each language in ``lang``; rows without a text or label teach nothing."""
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per language
+    share = F.lit(0.0)
+    for lang_, n in counts:
+        share = F.when(F.col("lang") == lang_, min(1.0, 2 * SAMPLE / n)).otherwise(share)
+    usable = usable.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    order = Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("key"), F.lit(1 << 30)), "key", "text")
     sample = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE)
 
     def profile(docs: pd.DataFrame) -> pd.DataFrame:

@@ -49,24 +49,29 @@ class PieceEncoder:
         self.score = {p: vocabulary.get_score(i) for p, i in self.ids.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the vocabulary has pieces that reach across spaces")
-        self.shorter = {}
+        self.length = [*map(len, self.pieces), 1]  # the last, at -1, is that of a character without a piece
+        self.shorter = [-1] * size
         self.automaton = ahocorasick.Automaton()
         for p, i in self.ids.items():
-            self.shorter[i] = next((self.ids[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in self.ids), None)
-            self.automaton.add_word(p, (i, len(p)))
+            self.shorter[i] = next((self.ids[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in self.ids), -1)
+            self.automaton.add_word(p, i)
         self.automaton.make_automaton()
-        alone = "" if any("\n" in p for p in self.ids) else "\n"
-        self.unit = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + ("|\n" if alone else ""))
-        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
-        text_of = [p.replace(SPACE, " ") for p in self.pieces]
+        # Marks that no piece holds right behind another character start units of their own.
+        alone = "".join(c for c in "\n.,;:!?" if not any(c in p[1:] for p in self.ids if p.strip(c)))
+        self.unit = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|[{alone}][^{SPACE}{alone}]*" if alone else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        self.text_of = [p.replace(SPACE, " ") for p in self.pieces]
+        self.part_of_character = np.zeros(size, dtype=bool)
         for i in special:
-            text_of[i] = ""
-        self.text_of = text_of
+            self.text_of[i] = ""
+        for i, b in self.byte_of.items():
+            self.text_of[i] = chr(b)
+            self.part_of_character[i] = b >= 128
+        self.checked: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.flat = [0], []
+        self.known: dict[str, int] = {"": 0}  # the end id closes each text
+        self.starts, self.flat = [0, 1], [self.end_id]
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored pair of neighbours, leftmost first, until none is a piece."""
@@ -82,56 +87,62 @@ class PieceEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _compatible(self, left: int | None, right: int) -> bool:
-        pair = [self.pieces[i] for i in (left, right) if i is not None]
+    def _compatible(self, left: int, right: int) -> bool:
+        """True if merging keeps two neighbours apart; a left one of -1 is none."""
+        pair = [self.pieces[i] for i in (left, right) if i >= 0]
         return self.merge("".join(pair)) == pair
 
     def encode_unit(self, unit: str) -> list[int]:
         """The ids of a text in which merges may reach from end to end."""
-        longest: dict[int, int] = {}
-        for end, (i, n) in self.automaton.iter(unit):
-            longest[end - n + 1] = i
-        pieces, shorter, compatible = self.pieces, self.shorter, self.compatible
-        out: list[tuple[int, int | None]] = []
-        failed, at, n = 0, 0, len(unit)
-        piece = longest.get(0)
+        n, length, shorter, checked = len(unit), self.length, self.shorter, self.checked
+        longest = [-1] * (n + 1)
+        for end, i in self.automaton.iter(unit):
+            longest[end + 1 - length[i]] = i
+        out: list[int] = []  # -1 stands for a character without a piece
+        failed, at, piece, before = 0, 0, longest[0], -1
         while at < n:
-            before = out[-1][1] if out else None
-            while True:
-                if piece is None:  # a character without a piece: nothing merges across it
-                    out.append((at, None))
-                    at += 1
-                    piece = longest.get(at)
-                    break
-                end = at + len(pieces[piece])
-                if not failed >> end & 1 and compatible(before, piece):
-                    out.append((at, piece))
-                    at = end
-                    piece = longest.get(at)
-                    break
+            while piece >= 0:
+                end = at + length[piece]
+                if not failed >> end & 1:
+                    pair = before << 20 | piece
+                    fits = checked.get(pair)
+                    if fits is None:
+                        fits = checked[pair] = self._compatible(before, piece)
+                    if fits:
+                        break
                 piece = shorter[piece]
-                if piece is None:
+            else:
+                if longest[at] >= 0:  # every piece here fails: go back to the one before
                     failed |= 1 << at
-                    at, piece = out.pop()
-                    break
-        ids: list[int] = []
-        for start, piece in out:
-            ids += [piece] if piece is not None else [self.byte_id[b] for b in unit[start].encode("utf-8", "replace")]
+                    piece = out.pop()
+                    at -= length[piece]
+                    before = out[-1] if out else -1
+                    continue
+                end = at + 1
+            out.append(piece)
+            at, before, piece = end, piece, longest[end]
+        if -1 not in out:
+            return out
+        ids, at = [], 0
+        for piece in out:
+            ids += [piece] if piece >= 0 else [self.byte_id[b] for b in unit[at].encode("utf-8", "replace")]
+            at += length[piece]
         return ids
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and ids of all texts, each closed by the end id."""
         if len(self.known) > REMEMBERED_UNITS:
             self._forget()
-            self._place("", [self.end_id])
-        elif not self.known:
-            self._place("", [self.end_id])
+        if len(self.checked) > REMEMBERED_PAIRS:
+            self.checked.clear()
         known, order, ends = self.known, [], []
         for text in texts:
             if text:
-                for unit in self.unit.findall(SPACE + text.replace(" ", SPACE)):
-                    k = known.get(unit)
-                    order.append(self._place(unit, self.encode_unit(unit)) if k is None else k)
+                units = self.unit.findall(SPACE + text.replace(" ", SPACE))
+                places = list(map(known.get, units))
+                if None in places:
+                    places = [self._place(u) if k is None else k for u, k in zip(units, places, strict=True)]
+                order += places
             order.append(0)
             ends.append(len(order))
         starts, units = np.array(self.starts), np.array(order, dtype=np.int64)
@@ -140,29 +151,32 @@ class PieceEncoder:
         ids = np.array(self.flat, dtype=np.int32)[np.arange(upto[-1]) + np.repeat(starts[units] - upto[:-1], sizes)]
         return upto[np.array([0, *ends])].astype(np.int32), ids
 
-    def _place(self, unit: str, ids: list[int]) -> int:
-        self.known[unit] = k = len(self.starts) - 1
-        self.flat += ids
-        self.starts.append(len(self.flat))
-        return k
+    def _place(self, unit: str) -> int:
+        place = self.known.get(unit)
+        if place is None:
+            self.known[unit] = place = len(self.starts) - 1
+            self.flat += self.encode_unit(unit)
+            self.starts.append(len(self.flat))
+        return place
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that are not UTF-8 become U+FFFD."""
-        text_of = self.text_of
-        if self.byte_of.keys().isdisjoint(ids):
-            text = "".join([text_of[i] for i in ids])
+        if not len(ids):
+            return ""
+        if not self.part_of_character[ids].any():
+            text = "".join(map(self.text_of.__getitem__, ids.tolist()))
         else:
             parts, held = [], bytearray()
-            for i in ids:
+            for i in ids.tolist():
                 if i in self.byte_of:
                     held.append(self.byte_of[i])
                     continue
                 if held:
                     parts.append(held.decode("utf-8", "replace"))
                     held.clear()
-                parts.append(text_of[i])
+                parts.append(self.text_of[i])
             text = "".join([*parts, held.decode("utf-8", "replace")])
-        return text[1:] if ids and text_of[ids[0]].startswith(" ") else text
+        return text[1:] if self.pieces[ids[0]].startswith(SPACE) else text
 
 
 @lru_cache(2)
@@ -190,7 +204,8 @@ class PieceCodec:
         @F.arrow_udf("string")
         def decode(sequences: pa.Array) -> pa.Array:
             encoder = _encoder(model.value)
-            return pa.array([encoder.decode([] if s is None else s) for s in (x.values.to_numpy().tolist() if x.is_valid else None for x in sequences)], pa.string())
+            ids, ends = sequences.flatten().to_numpy(), np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
+            return pa.array([encoder.decode(s) for s in np.split(ids, ends[:-1])], pa.string())
 
         self._encode, self._decode = encode, decode
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import (
     html_text,
+    jaccard_join,
     language,
     mixing,
     personal_data,
@@ -106,3 +107,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents"), width=3, percent=90)
