@@ -19,8 +19,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; null and blank texts have none."""
-    trimmed = F.trim(text, F.lit(SPACES))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, SPACE_RUN)).otherwise(F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
+    return let(F.trim(text, F.lit(SPACES)), lambda t: F.when(F.length(t) > 0, F.split(t, SPACE_RUN)).otherwise(none))
 
 
 def total(values: Column) -> Column:

@@ -3,12 +3,13 @@
 Equal sets are first reduced to one.  The rest is partitioned into groups of
 similar sets: near copies mostly share their least n-gram hash, and large groups
 are dealt into parts of bounded size.  A token-group matrix, stored as rows
-``token, group``, holds the union of each group's tokens.  A query set can only
-reach the threshold t with a member if it shares at least t of its tokens with
-the group's union, so a group that holds none of the query's first (1 - t) n + 1
-tokens is never opened.  Any order of tokens serves for that, as long as all
-sets use the same; tokens met in many documents come last, so common passages
-do not make groups qualify.
+``token, group``, holds the union of each group's tokens.  A query of n tokens can
+only reach the threshold t with a member if they share t n tokens or more.  The
+first k of these stand among the first (1 - t) n + k tokens of both, so only these
+are stored, and a group whose union holds fewer than k of the query's is never
+opened.  Any order of tokens serves for that, as long as all sets use the same;
+tokens met in many documents come last, so common passages do not make groups
+qualify.
 
 Opened groups are checked exactly.  First each group is compared within itself
 and with the leading set of its family, which joins most families at once;
@@ -36,6 +37,10 @@ QUERY_ROWS = 1024
 #: Tokens ordered last: those that open at least ``COMMON_IN`` documents, at most ``COMMON_MOST`` of them (8 bytes each).
 COMMON_IN = 24
 COMMON_MOST = 250_000
+#: Tokens that a query must share with a group's union, k above; fewer if the threshold asks for fewer.
+LEAST_SHARED = 4
+#: Up to so many ids are sent to the documents; beyond that, both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 _COLUMNS = 16_384
 
 
@@ -54,9 +59,15 @@ def shingles(text: Column, width: int) -> Column:
     return let(hashes, grams)
 
 
-def _first(n: Column, percent: int) -> Column:
-    """How many first tokens of a set of ``n`` must meet those of any set similar enough."""
-    return (n - F.ceil(n * percent / F.lit(100.0) - 1e-9) + 1).cast("int")
+def _must_share(n: Column, percent: int) -> Column:
+    """How many tokens a set of ``n`` must share with one that is similar enough."""
+    return F.ceil(n * percent / F.lit(100.0) - 1e-9).cast("int")
+
+
+def _first(n: Column, percent: int, shared: int) -> Column:
+    """How many first tokens hold the first ``shared`` common ones of any similar set."""
+    least = _must_share(n, percent)
+    return n - least + F.least(least, F.lit(shared))
 
 
 def _common_last(common: np.ndarray):
@@ -127,55 +138,54 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     sets = source.select("id", shingles(F.col("text"), width).alias("tokens")).withColumn("n", F.size("tokens"))
 
-    opening = sets.select(F.explode(F.slice("tokens", F.lit(1), _first(F.col("n"), percent))).alias("token"))
+    opening = sets.select(F.explode(F.slice("tokens", F.lit(1), _first(F.col("n"), percent, 1))).alias("token"))
     often = opening.groupBy("token").count().filter(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "token").limit(COMMON_MOST)
     common = np.sort(often.select("token").toPandas()["token"].to_numpy(dtype=np.int64))
 
     signed = sets.select(
         "id", "n", F.xxhash64("tokens").alias("sign"), F.xxhash64(F.lit(1), "tokens").alias("sign2"),
-        F.get("tokens", F.lit(0)).alias("family"), _common_last(common)(F.col("tokens"), _first(F.col("n"), percent)).alias("first"),
+        F.get("tokens", F.lit(0)).alias("family"), _common_last(common)(F.col("tokens"), _first(F.col("n"), percent, LEAST_SHARED)).alias("first"),
     ).checkpoint()
     same = ["n", "sign", "sign2"]
     distinct = signed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("family").alias("family"), F.first("first").alias("first"))
     members = _parts(distinct, "family", GROUP_ROWS, "part").withColumn("group", F.xxhash64("family", "part")).checkpoint()
 
-    # The token-group matrix, for tokens that more than one group has.
-    tokens = members.select("id", "n", "group", F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi").select("token")
-    met = tokens.join(shared, "token").checkpoint()
-    matrix = met.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fits = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
-    qualify = (
-        met.withColumnRenamed("group", "own").join(matrix, "token")
-        .filter((F.col("own") > F.col("group")) & fits).select("id", "group").distinct().checkpoint()
-    )
-
-    several = members.groupBy("group").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("group")
-    families = members.groupBy("family").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    places = members.select("id", "family", "group")
-    inside = places.join(several, "group").select("id", "group")
-    leaders = places.join(families, "family").select(F.col("leader").alias("id"), "group").distinct()
-    opened = qualify.select("group").distinct()
-    wanted = inside.unionByName(leaders).select("id").unionByName(qualify.select("id")).unionByName(places.join(opened, "group").select("id")).distinct()
-    known = source.join(wanted, "id").select("id", shingles(F.col("text"), width).alias("tokens")).checkpoint()
+    def with_tokens(ids: DataFrame) -> DataFrame:
+        ids = ids.distinct().checkpoint()
+        chosen = source.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
+        return chosen.select("id", shingles(F.col("text"), width).alias("tokens")).checkpoint()
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", kind="stable")
         return _edges(rows["id"].to_numpy(), _similar(list(rows["tokens"]), len(rows), percent))
 
-    edge = "src long, dst long"
-    near = inside.unionByName(leaders).distinct().join(known, "id").groupBy("group").applyInPandas(within, edge).checkpoint()
-    joined = component_labels(near).withColumnRenamed("node", "id").checkpoint()
-
-    # A query need not open a group all of whose members it is already connected with.
+    # Links within each group and to the leading set of its family.
+    edge, several = "src long, dst long", F.count(F.lit(1)).alias("rows")
+    inside = members.join(members.groupBy("group").agg(several).filter("rows > 1"), "group").select("id", "group")
+    families = members.groupBy("family").agg(F.min("id").alias("leader"), several).filter("rows > 1")
+    leaders = members.join(families, "family").select(F.col("leader").alias("id"), "group")
+    compared = inside.unionByName(leaders).distinct().checkpoint()
+    near = compared.join(with_tokens(compared.select("id")), "id").groupBy("group").applyInPandas(within, edge).checkpoint()
     label = F.coalesce("component", "id")
-    labelled = places.join(joined, "id", "left").select("id", "group", label.alias("component")).checkpoint()
-    of_group = labelled.groupBy("group").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    asked = qualify.join(labelled.select("id", "component"), "id").join(of_group, "group").filter(
-        (F.col("lo") != F.col("component")) | (F.col("hi") != F.col("component"))
-    ).select("id", "group")
-    asked = _parts(asked, "group", QUERY_ROWS, "turn").checkpoint()
-    turns = asked.select("group", "turn").distinct()
+    joined = component_labels(near).withColumnRenamed("node", "id")
+    placed = members.join(joined, "id", "left").withColumn("component", label).checkpoint()
+
+    # The token-group matrix, for tokens that more than one component has.
+    reach = (F.min("component").alias("lo"), F.max("component").alias("hi"))
+    tokens = placed.select("id", "n", "group", "component", F.explode("first").alias("token"))
+    shared = tokens.groupBy("token").agg(*reach).filter("lo < hi").select("token")
+    met = tokens.join(shared, "token").checkpoint()
+    matrix = met.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    matrix = matrix.join(placed.groupBy("group").agg(*reach), "group")
+    queries = met.withColumnRenamed("group", "own")
+    new = (F.col("lo") != F.col("component")) | (F.col("hi") != F.col("component"))
+    fits = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
+    qualified = (
+        queries.join(matrix, "token").filter((F.col("own") > F.col("group")) & fits & new)
+        .groupBy("id", "group", "n").agg(F.count(F.lit(1)).alias("met"))
+        .filter(F.col("met") >= F.least(_must_share(F.col("n"), percent), F.lit(LEAST_SHARED))).select("id", "group")
+    )
+    asked = _parts(qualified.checkpoint(), "group", QUERY_ROWS, "turn").checkpoint()
 
     def across(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if found.empty or queries.empty:
@@ -183,10 +193,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
         ids = np.concatenate([found["id"].to_numpy(), queries["id"].to_numpy()])
         return _edges(ids, _similar([*found["tokens"], *queries["tokens"]], len(found), percent))
 
-    theirs = places.select("id", "group").join(turns, "group").join(known, "id")
-    queries = asked.join(known, "id")
-    queries = queries.select(*(F.col(c).alias(c) for c in queries.columns))  # own columns, for the join with itself
-    far = theirs.groupBy("group", "turn").cogroup(queries.groupBy("group", "turn")).applyInPandas(across, edge)
+    opened = placed.select("id", "group").join(asked.select("group", "turn").distinct(), "group").checkpoint()
+    known = with_tokens(opened.select("id").unionByName(asked.select("id")))
+    asking = asked.join(known, "id")
+    asking = asking.select(*(F.col(c).alias(c) for c in asking.columns))  # own columns, for the join with itself
+    far = opened.join(known, "id").groupBy("group", "turn").cogroup(asking.groupBy("group", "turn")).applyInPandas(across, edge)
 
     labels = component_labels(near.unionByName(far))
     classes = distinct.select(*same, "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(*same, label.alias("component_id"))

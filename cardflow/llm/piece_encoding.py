@@ -19,6 +19,7 @@ empty; its encoding is the end id alone.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +28,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 1_000_000
 REMEMBERED_PAIRS = 400_000
+TEXTS_AT_ONCE = 100
 
 
 class PieceEncoder:
@@ -71,7 +73,7 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}  # the end id closes each text
-        self.starts, self.flat = [0, 1], [self.end_id]
+        self.starts, self.flat = array("q", [0, 1]), array("i", [self.end_id])
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored pair of neighbours, leftmost first, until none is a piece."""
@@ -130,7 +132,15 @@ class PieceEncoder:
         return ids
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets and ids of all texts, each closed by the end id."""
+        """Offsets and ids of all texts, each closed by the end id.
+
+        A few texts at a time keep the working arrays within the processor's cache.
+        """
+        parts = [self._encode_some(texts[k : k + TEXTS_AT_ONCE]) for k in range(0, len(texts), TEXTS_AT_ONCE)]
+        sizes, ids = ([p[i] for p in parts] or [np.empty(0, dtype=np.int32)] for i in (0, 1))
+        return np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32), np.concatenate(ids)
+
+    def _encode_some(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED_UNITS:
             self._forget()
         if len(self.checked) > REMEMBERED_PAIRS:
@@ -145,17 +155,17 @@ class PieceEncoder:
                 order += places
             order.append(0)
             ends.append(len(order))
-        starts, units = np.array(self.starts), np.array(order, dtype=np.int64)
+        starts, flat = np.frombuffer(self.starts, dtype=np.int64), np.frombuffer(self.flat, dtype=np.int32)
+        units = np.array(order, dtype=np.int64)
         sizes = starts[units + 1] - starts[units]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = np.array(self.flat, dtype=np.int32)[np.arange(upto[-1]) + np.repeat(starts[units] - upto[:-1], sizes)]
-        return upto[np.array([0, *ends])].astype(np.int32), ids
+        return np.diff(upto[np.array([0, *ends])]), flat[np.arange(upto[-1]) + np.repeat(starts[units] - upto[:-1], sizes)]
 
     def _place(self, unit: str) -> int:
         place = self.known.get(unit)
         if place is None:
             self.known[unit] = place = len(self.starts) - 1
-            self.flat += self.encode_unit(unit)
+            self.flat.extend(self.encode_unit(unit))
             self.starts.append(len(self.flat))
         return place
 
