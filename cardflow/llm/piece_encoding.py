@@ -58,9 +58,12 @@ class PieceEncoder:
             self.shorter[i] = next((self.ids[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in self.ids), -1)
             self.automaton.add_word(p, i)
         self.automaton.make_automaton()
-        # Marks that no piece holds right behind another character start units of their own.
-        alone = "".join(c for c in "\n.,;:!?" if not any(c in p[1:] for p in self.ids if p.strip(c)))
-        self.unit = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+|[{alone}][^{SPACE}{alone}]*" if alone else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        # Units also end before a line feed or a mark behind a letter, where no piece reaches across.
+        joins = re.compile(r"[^\W\d_][.,;:!?]|\n")
+        if any(joins.search(p) for p in self.ids):
+            self.unit = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        else:
+            self.unit = re.compile(rf"{SPACE}*[^\W\d_]+(?=[.,;:!?])|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
         self.text_of = [p.replace(SPACE, " ") for p in self.pieces]
         self.part_of_character = np.zeros(size, dtype=bool)
         for i in special:
