@@ -26,11 +26,17 @@ def json_object(text: Column) -> Column:
     """The variant of ``text`` when it is exactly one standard JSON object.
 
     Comments, single quotes, NaN, trailing commas and broken text fail to
-    parse; arrays, scalars and text trailing the closing brace are refused by
-    the boundary check.
+    parse, and arrays and scalars are refused by the boundary check.  The parser
+    stops after the first value, so the text is read as the only item of an
+    array: whatever follows the object breaks the array or adds an item.  Text
+    that closes the array itself must also parse as an object's member.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
+    closes = text.rlike(r"\}\s*\]")
+    whole = ~closes | F.try_parse_json(F.concat(F.lit('{"w":'), text, F.lit("}"))).isNotNull()
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & alone & whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def member(v: Column, path: str) -> Column:
@@ -77,24 +83,34 @@ def typed_member(sub: Column, kind_col: Column, spec: Member) -> tuple[Column, C
 
 
 def read_members(
-    df: DataFrame, v_col: str, members: tuple[Member, ...], prefix: str = "$", keep: list[str] | None = None
+    df: DataFrame, v_col: str, members: tuple[Member, ...], prefix: str = "$", keep: list[str] | None = None,
+    text: str | None = None,
 ) -> DataFrame:
     """Extract typed ``members`` of the variant ``v_col`` under JSON path ``prefix``.
 
     Returns ``keep`` columns, the typed members and ``_members_ok``, true when
     every member has its declared type (absent members count as null).  The
     work is staged over three projections so each member is looked up once.
+
+    A variant holds a number with an exponent as a double.  Where the column
+    ``text`` with the JSON text is given, such a number is read from it again as
+    a decimal, so that it keeps every digit.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in {m.name for m in members}]
-    staged = df.select(*keep, *[member(F.col(v_col), f"{prefix}.{m.name}").alias(f"_s_{m.name}") for m in members])
+    source = [text] if text else []
+    staged = df.select(*keep, *source, *[member(F.col(v_col), f"{prefix}.{m.name}").alias(f"_s_{m.name}") for m in members])
     staged = staged.select(
-        *keep,
+        *keep, *source,
         *[F.col(f"_s_{m.name}") for m in members],
         *[kind(F.col(f"_s_{m.name}")).alias(f"_k_{m.name}") for m in members],
     )
     oks, values = [], []
     for m in members:
         ok, value = typed_member(F.col(f"_s_{m.name}"), F.col(f"_k_{m.name}"), m)
+        if text and m.kind == "number":
+            floating = F.col(f"_k_{m.name}").isin(*FLOAT_KINDS)
+            exact = _number_from_text(F.col(text), prefix, m)
+            ok, value = F.when(floating, exact.isNotNull()).otherwise(ok), F.when(floating, exact).otherwise(value)
         oks.append(ok)
         values.append(value.alias(m.name))
     all_ok = F.lit(True)
@@ -103,12 +119,27 @@ def read_members(
     return staged.select(*keep, *values, all_ok.alias("_members_ok"))
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Return ``df`` with its columns computed once, behind a plan barrier.
+def _number_from_text(text: Column, prefix: str, spec: Member) -> Column:
+    """The member's number read from the JSON text as its decimal type."""
+    schema, path = f"{spec.name}: {spec.sql_type}", prefix.split(".")[1:]
+    for name in reversed(path):
+        schema = f"{name}: struct<{schema}>"
+    value = F.from_json(text, f"struct<{schema}>")
+    for name in (*path, spec.name):
+        value = value[name]
+    return value
+
+
+def settle(df: DataFrame, parsed: list[str] | None = None) -> DataFrame:
+    """Return ``df`` with its ``parsed`` columns (all by default) computed once, behind a plan barrier.
 
     The optimizer pushes filters down through projections by substituting
     column definitions, which would copy a costly parse into every predicate
-    that reads its result.  Passing the row through a one-row ``inline``
-    generator keeps later filters above the parse, so each body is parsed once.
+    that reads its result.  Passing the parsed columns through a one-row
+    ``inline`` generator keeps filters on them above the parse, so each body is
+    parsed once.  The other columns stay beside it: they can still be pruned, and
+    filters on them reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    parsed = df.columns if parsed is None else parsed
+    others = [c for c in df.columns if c not in parsed]
+    return df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in parsed]))))

@@ -66,18 +66,18 @@ def classify_messages(messages: DataFrame, value_col: str, keep_text: bool = Tru
     message text only when ``keep_text`` is true.
     """
     keep = [c for c in messages.columns if c not in TRANSACTION_FIELDS and (keep_text or c != value_col)]
-    staged = messages.select(*keep, json_object(F.col(value_col)).alias("_v"))
+    staged = messages.select(*keep, json_object(F.col(value_col)).alias("_v"), F.col(value_col).alias("_t"))
     staged = staged.select(
-        *keep, "_v",
+        *keep, "_v", "_t",
         member(F.col("_v"), "$.action").alias("_action"),
         member(F.col("_v"), "$.data").alias("_data"),
     )
     staged = staged.select(
-        *keep, "_v",
+        *keep, "_v", "_t",
         F.when(kind(F.col("_action")) == "STRING", F.try_variant_get(F.col("_action"), "$", "string")).alias("_act"),
         F.coalesce(kind(F.col("_data")).startswith("OBJECT"), F.lit(False)).alias("_data_ok"),
     )
-    staged = read_members(staged, "_v", MESSAGE_MEMBERS, prefix="$.data", keep=keep + ["_v", "_act", "_data_ok"])
+    staged = read_members(staged, "_v", MESSAGE_MEMBERS, prefix="$.data", keep=keep + ["_v", "_act", "_data_ok"], text="_t")
     reason = first_failure(
         [
             ("unreadable message", F.col("_v").isNotNull()),
@@ -99,7 +99,8 @@ def classify_messages(messages: DataFrame, value_col: str, keep_text: bool = Tru
             *keep,
             *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in TRANSACTION_FIELDS],
             "reason",
-        )
+        ),
+        [*TRANSACTION_FIELDS, "reason"],
     )
 
 

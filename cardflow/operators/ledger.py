@@ -40,7 +40,7 @@ LEDGER_COLUMNS = ("id", "type", "team_1", "team_2", "event_date", "score", "stat
 
 def numbered_suffix(c: Column, prefix: str) -> Column:
     """The number after ``prefix`` when the text is exactly it and 1-18 digits."""
-    return F.when(c.rlike(f"^{prefix}[0-9]{{1,18}}$"), F.substring(c, len(prefix) + 1, 18).cast("bigint"))
+    return F.when(c.rlike(f"^{prefix}[0-9]{{1,18}}\\z"), F.substring(c, len(prefix) + 1, 18).cast("bigint"))
 
 
 def ledger_transactions(events: DataFrame) -> DataFrame:

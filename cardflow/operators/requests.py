@@ -44,15 +44,16 @@ def parse_body(df: DataFrame, body_col: str = "body", keep_body: bool = True) ->
     ``keep_body`` is false (so later stages do not carry the raw text).
     """
     keep = [c for c in df.columns if c not in REQUEST_FIELDS and (keep_body or c != body_col)]
-    staged = df.select(*keep, json_object(F.col(body_col)).alias("_v"))
-    staged = read_members(staged, "_v", REQUEST_MEMBERS, keep=keep + ["_v"])
+    staged = df.select(*keep, json_object(F.col(body_col)).alias("_v"), F.col(body_col).alias("_t"))
+    staged = read_members(staged, "_v", REQUEST_MEMBERS, keep=keep + ["_v"], text="_t")
     readable = F.col("_v").isNotNull() & F.col("_members_ok")
     return settle(
         staged.select(
             *keep,
             readable.alias("readable"),
             *[F.when(readable, F.col(n)).alias(n) for n in REQUEST_FIELDS],
-        )
+        ),
+        ["readable", *REQUEST_FIELDS],
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.envelope import encode_envelope
 from cardflow.operators.ids import assign_ids
+from cardflow.operators.keyed import table_exists
 from cardflow.operators.requests import (
     REQUEST_FIELDS,
     accepted_transactions,
@@ -97,6 +98,13 @@ def ingest_quality_daily_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def next_id(spark: SparkSession, table: str) -> int:
+    """The id after the greatest one stored in ``table``, 1 if there is no table yet."""
+    if not table_exists(spark, table):
+        return 1
+    return (spark.read.parquet(table).agg(F.max("id")).first()[0] or 0) + 1
+
+
 def ingest_requests(spark: SparkSession, requests: DataFrame, root: str, topic: str = "card_tx") -> DataFrame:
     """Batch ingest: classify, number, then write table, topic, raw copies and quarantine.
 
@@ -104,10 +112,10 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str, topic:
     every sink reads that copy, so bodies are parsed once however many sinks
     there are.  Returns the transactions table as written.
     """
+    table = f"{root}/transactions_table"
     classified = classify_requests(requests).checkpoint()
     accepted = apply_defaults(classified.filter(F.col("accepted")).drop("reason", "accepted", "readable"))
-    tx = assign_ids(accepted, "request_seq", start=1, key_source=requests.select("request_seq")).checkpoint()
-    table = f"{root}/transactions_table"
+    tx = assign_ids(accepted, "request_seq", start=next_id(spark, table), key_source=requests.select("request_seq")).checkpoint()
     tx.select(*TX_COLUMNS).write.mode("append").parquet(table)
     write_topic(encode_envelope(tx), topic, f"{root}/topic")
     write_raw(tx.select("request_seq", "received_at", "body"), f"{root}/raw")

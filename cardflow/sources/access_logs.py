@@ -19,13 +19,13 @@ from cardflow.operators.split import split
 # requester, request id, operation, key, "request line", HTTP status, error
 # code, bytes sent; a space or the end of the line must follow.
 LINE_PATTERN = (
-    r'^(\S+) (\S+) \[([^\]]*)\] (\S+) (\S+) (\S+) (\S+) (\S+) "((?:[^"\\]|\\.)*)" (\S+) (\S+) (\S+)(?: |$)'
+    r'(?s)^(\S+) (\S+) \[([^\]]*)\] (\S+) (\S+) (\S+) (\S+) (\S+) "([^"\\]*+(?:\\.[^"\\]*+)*+)" (\S+) (\S+) (\S+)(?: |$)'
 )
 FIELDS = (
     "owner", "bucket", "time", "remote_ip", "requester", "request_id", "operation", "key",
     "request_line", "status", "error_code", "bytes_sent",
 )
-TIME_PATTERN = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000$"
+TIME_PATTERN = r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000\z"
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 ROLE_PATTERN = r"^arn:aws:sts::[^:]*:assumed-role/([^/]+)/.+$"
 LISTING = "REST.GET.BUCKET"
@@ -70,10 +70,10 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
     groups = sep.join(f"${i + 1}" for i in range(len(FIELDS)))
     whole = LINE_PATTERN[:-len("(?: |$)")] + "(?: .*)?$"
     parts = F.when(line.rlike(LINE_PATTERN), F.split(F.regexp_replace(line, whole, groups), sep))
-    staged = settle(lines.select("log_object", "line", parts.alias("_p")))
+    staged = settle(lines.select("log_object", "line", parts.alias("_p")), ["_p"])
     staged = staged.select(
         "log_object", "line", F.col("_p").isNotNull().alias("_m"),
-        *[F.col("_p")[i].alias(f"_{n}") for i, n in enumerate(FIELDS)],
+        *[F.get("_p", F.lit(i)).alias(f"_{n}") for i, n in enumerate(FIELDS)],
     )
     ts = F.try_to_timestamp(F.col("_time"), F.lit(TIME_FORMAT))
     well_formed = (

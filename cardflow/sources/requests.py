@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schemas import TX_REQUESTS
+from cardflow.sources.tables import MAX_FILE_AGE
 
 
 def read_requests(spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """``request_seq, received_at, body`` exactly as stored, from Parquet at ``path``."""
     if streaming:
-        reader = spark.readStream.schema(TX_REQUESTS)
+        reader = spark.readStream.schema(TX_REQUESTS).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)

@@ -14,6 +14,9 @@ from cardflow.schemas import TABLE_SCHEMAS
 TEXT_TABLES = frozenset({"tx_requests", "topic_log", "archive_lines", "access_log_lines"})
 SPREAD_FACTOR = 8
 
+# File streams take new files however old their modification time is, as copies and restores keep theirs.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -54,7 +57,7 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The file source watches a folder, so the table's folder is watched with a
     name filter; a table stored as a folder of files is watched directly.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)

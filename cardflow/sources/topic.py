@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schemas import TOPIC_LOG
+from cardflow.sources.tables import MAX_FILE_AGE
 
 DEFAULT_TOPIC = "card_tx"
 FILE_PARTITIONS = 3
@@ -26,6 +27,11 @@ def topic_dir(transport: str, topic: str) -> str:
     return f"{transport.rstrip('/')}/{topic}"
 
 
+def in_key_order(messages: DataFrame) -> DataFrame:
+    """Messages of one key in one task and by id, so that they are published in id order."""
+    return messages.repartition("msg_key").sortWithinPartitions("id")
+
+
 def write_topic(messages: DataFrame, topic: str, transport, partitions: int = FILE_PARTITIONS) -> None:
     """Publish ``id, msg_key, msg_value`` rows, one record per message.
 
@@ -35,7 +41,8 @@ def write_topic(messages: DataFrame, topic: str, transport, partitions: int = FI
     """
     if _is_kafka(transport):
         (
-            messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+            in_key_order(messages)
+            .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
             .write.format("kafka")
             .options(**transport)
             .option("topic", topic)
@@ -80,5 +87,5 @@ def read_topic(
             F.col("timestamp").alias("broker_ts"),
         )
     src = path if path is not None else topic_dir(transport, topic)
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE) if streaming else spark.read
     return reader.schema(TOPIC_LOG).parquet(src).filter(F.col("topic") == topic)
