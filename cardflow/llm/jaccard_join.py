@@ -13,7 +13,8 @@ qualify.
 
 Opened groups are checked exactly.  First each group is compared within itself
 and with the leading set of its family, which joins most families at once;
-then queries open the groups of other components that they qualify for.  All
+then linked sets are grouped by component, the others by their most common token,
+and queries open the groups of other components that they qualify for.  All
 links count, though only those that join components are written.
 
 Texts without words have an empty set, linked with nothing.  A text with fewer
@@ -32,8 +33,10 @@ from cardflow.llm.expressions import let, words
 from cardflow.operators.graph import component_labels
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-GROUP_ROWS = 256
+#: Most rows of a group, of the queries compared with it at a time, and about the most tokens of either.
+GROUP_ROWS = 1024
 QUERY_ROWS = 1024
+PART_TOKENS = 4_000_000
 #: Tokens ordered last: those that open at least ``COMMON_IN`` documents, at most ``COMMON_MOST`` of them (8 bytes each).
 COMMON_IN = 24
 COMMON_MOST = 250_000
@@ -41,7 +44,7 @@ COMMON_MOST = 250_000
 LEAST_SHARED = 4
 #: Up to so many ids are sent to the documents; beyond that, both sides are shuffled.
 BROADCAST_IDS = 1_000_000
-_COLUMNS = 16_384
+_COLUMNS = 4_096
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -124,8 +127,9 @@ def _edges(ids: np.ndarray, similar: np.ndarray) -> pd.DataFrame:
 
 
 def _parts(rows: DataFrame, key: str, most: int, out: str) -> DataFrame:
-    """Deal the rows of each ``key`` into parts of about ``most`` rows, by a hash of their id."""
-    counts = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).alias("_parts"))
+    """Deal the rows of each ``key`` into parts of about ``most`` rows or ``PART_TOKENS`` tokens, by a hash of their id."""
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / most), F.ceil(F.sum("n") / PART_TOKENS))
+    counts = rows.groupBy(key).agg(parts.alias("_parts"))
     return rows.join(counts, key).withColumn(out, F.pmod(F.xxhash64("id"), F.col("_parts"))).drop("_parts")
 
 
@@ -168,22 +172,37 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
     near = compared.join(with_tokens(compared.select("id")), "id").groupBy("group").applyInPandas(within, edge).checkpoint()
     label = F.coalesce("component", "id")
     joined = component_labels(near).withColumnRenamed("node", "id")
-    placed = members.join(joined, "id", "left").withColumn("component", label).checkpoint()
+    placed = members.withColumnRenamed("group", "old").join(joined, "id", "left")
+    placed = placed.withColumn("alone", F.col("component").isNull()).withColumn("component", label).checkpoint()
 
-    # The token-group matrix, for tokens that more than one component has.
+    # Only tokens that more than one component has can lead to further links.
     reach = (F.min("component").alias("lo"), F.max("component").alias("hi"))
-    tokens = placed.select("id", "n", "group", "component", F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(*reach).filter("lo < hi").select("token")
-    met = tokens.join(shared, "token").checkpoint()
-    matrix = met.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = matrix.join(placed.groupBy("group").agg(*reach), "group")
+    tokens = placed.select("id", F.explode("first").alias("token"), "component")
+    shared = tokens.groupBy("token").agg(*reach, F.count(F.lit(1)).alias("docs")).filter("lo < hi").select("token", "docs")
+    met = tokens.drop("component").join(shared, "token").checkpoint()
+
+    # Linked sets share groups by component, which none of their own need to open, the others by their most common
+    # token, so that a common token stands in few groups.
+    commonest = met.groupBy("id").agg(F.max(F.struct("docs", "token"))["token"].alias("commonest"))
+    kin = F.when(F.col("alone"), F.xxhash64(F.lit("alone"), "commonest")).otherwise(F.xxhash64(F.lit("linked"), "component"))
+    placed = _parts(placed.select("id", "n", "old", "component", "alone").join(commonest, "id").withColumn("kin", kin), "kin", GROUP_ROWS, "part")
+    placed = placed.select("id", "n", "old", "component", F.xxhash64("kin", "part").alias("group")).checkpoint()
+
+    # The token-group matrix.
+    met = met.select("id", "token").join(placed.select("id", "n", "group", "component"), "id").checkpoint()
+    matrix = met.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count(F.lit(1)).alias("held"))
+    mixed = (F.min("old") < F.max("old")).alias("mixed")
+    matrix = matrix.join(placed.groupBy("group").agg(*reach, mixed), "group")
     queries = met.withColumnRenamed("group", "own")
     new = (F.col("lo") != F.col("component")) | (F.col("hi") != F.col("component"))
+    within_own = (F.col("own") == F.col("group")) & F.col("mixed") & (F.col("held") > 1)
+    apart = (F.col("own") > F.col("group")) | within_own
     fits = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
     qualified = (
-        queries.join(matrix, "token").filter((F.col("own") > F.col("group")) & fits & new)
+        queries.join(matrix, "token").filter(apart & fits & new)
         .groupBy("id", "group", "n").agg(F.count(F.lit(1)).alias("met"))
-        .filter(F.col("met") >= F.least(_must_share(F.col("n"), percent), F.lit(LEAST_SHARED))).select("id", "group")
+        .filter(F.col("met") >= F.least(_must_share(F.col("n"), percent), F.lit(LEAST_SHARED)))
+        .select("id", "group", "n")
     )
     asked = _parts(qualified.checkpoint(), "group", QUERY_ROWS, "turn").checkpoint()
 
