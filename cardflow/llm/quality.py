@@ -135,9 +135,10 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
     An input column named ``quality`` is replaced.
     """
-    measured = docs.withColumn("quality", statistics(F.col(text)))
-    s = F.col("quality")
-    failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
-    return measured.withColumn(
-        "quality", s.withField("base_failed", failed).withField("kept", ~failed & holds(rules, s))
-    )
+
+    def verdict(s: Column) -> Column:
+        failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
+        return s.withField("base_failed", failed).withField("kept", ~failed & holds(rules, s))
+
+    # A filter on the verdict moves into the scan; as one expression it measures each text once, not once a rule.
+    return docs.withColumn("quality", let(statistics(F.col(text)), verdict))
