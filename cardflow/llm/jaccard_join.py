@@ -42,8 +42,8 @@ COMMON_IN = 24
 COMMON_MOST = 250_000
 #: Tokens that a query must share with a group's union, k above; fewer if the threshold asks for fewer.
 LEAST_SHARED = 4
-#: Up to so many ids are sent to the documents; beyond that, both sides are shuffled.
-BROADCAST_IDS = 1_000_000
+#: Up to so many rows of ids and groups are sent to the documents; beyond that, both sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 _COLUMNS = 4_096
 
 
@@ -154,10 +154,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
     distinct = signed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("family").alias("family"), F.first("first").alias("first"))
     members = _parts(distinct, "family", GROUP_ROWS, "part").withColumn("group", F.xxhash64("family", "part")).checkpoint()
 
-    def with_tokens(ids: DataFrame) -> DataFrame:
-        ids = ids.distinct().checkpoint()
-        chosen = source.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id")
-        return chosen.select("id", shingles(F.col("text"), width).alias("tokens")).checkpoint()
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        """``rows`` with the tokens of their documents, made from the texts so that whole sets move only once, to their group."""
+        chosen = source.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "id")
+        return chosen.select(*(F.col(c).alias(c) for c in rows.columns), shingles(F.col("text"), width).alias("tokens"))
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", kind="stable")
@@ -169,7 +169,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
     families = members.groupBy("family").agg(F.min("id").alias("leader"), several).filter("rows > 1")
     leaders = members.join(families, "family").select(F.col("leader").alias("id"), "group")
     compared = inside.unionByName(leaders).distinct().checkpoint()
-    near = compared.join(with_tokens(compared.select("id")), "id").groupBy("group").applyInPandas(within, edge).checkpoint()
+    near = with_tokens(compared).groupBy("group").applyInPandas(within, edge).checkpoint()
     label = F.coalesce("component", "id")
     joined = component_labels(near).withColumnRenamed("node", "id")
     placed = members.withColumnRenamed("group", "old").join(joined, "id", "left")
@@ -213,10 +213,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
         return _edges(ids, _similar([*found["tokens"], *queries["tokens"]], len(found), percent))
 
     opened = placed.select("id", "group").join(asked.select("group", "turn").distinct(), "group").checkpoint()
-    known = with_tokens(opened.select("id").unionByName(asked.select("id")))
-    asking = asked.join(known, "id")
-    asking = asking.select(*(F.col(c).alias(c) for c in asking.columns))  # own columns, for the join with itself
-    far = opened.join(known, "id").groupBy("group", "turn").cogroup(asking.groupBy("group", "turn")).applyInPandas(across, edge)
+    far = with_tokens(opened).groupBy("group", "turn").cogroup(with_tokens(asked).groupBy("group", "turn")).applyInPandas(across, edge)
 
     labels = component_labels(near.unionByName(far))
     classes = distinct.select(*same, "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(*same, label.alias("component_id"))
