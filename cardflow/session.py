@@ -2,13 +2,13 @@
 
 All date arithmetic in the library is in UTC, so the plan functions pin the
 session time zone.  Intermediate tables, stream checkpoints and file sinks go
-under the cluster's shared checkpoint folder (``spark.checkpoint.dir``); a
-private temporary folder is only created when that setting is absent, as in
-local runs and tests.
+under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  Only a
+local session may leave that setting out; it gets a private temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,8 +23,9 @@ def use_utc(spark: SparkSession) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: ``spark.checkpoint.dir``.
 
-    When the cluster names none, a local temporary folder is created once per
-    session and registered as the checkpoint directory.
+    Where a local session names none, a temporary folder is created once and
+    registered as the checkpoint directory.  On a cluster, whose machines would
+    not see that folder, this is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -32,6 +33,8 @@ def scratch_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
