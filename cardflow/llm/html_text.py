@@ -5,8 +5,11 @@ and the like are left out by their element or by what their class names say.
 The remaining text falls into lines, one per block; each line's ratio of text
 to tags is smoothed with a Gaussian over its neighbours, and lines above a
 threshold taken from the ratios' spread are content.  They select the regions
-they stand in, articles if the page has any, and a selected region is kept
-whole, with its short lines.
+they stand in, articles if the page has any.  Blocks of the same kind side by
+side, such as paragraphs or sections in a ``div`` each, are one region with the
+element around them.  The region with the most content is kept whole, with its
+short lines and all that stands between them; only lists of links at its start
+or end are left out.
 
 Null and empty pages have an empty text.  Malformed markup is read as browsers
 do: unclosed paragraphs end at the next block, and stray end tags are ignored.
@@ -15,6 +18,8 @@ do: unclosed paragraphs end at the next block, and stray end tags are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -38,25 +43,75 @@ _KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / _SIGMA) ** 2)
 _WORD = re.compile("[a-z]+")
 
 
+class _Element:
+    """An element of a page, with counts of the text below it."""
+
+    __slots__ = ("tag", "kind", "parent", "skipped", "article", "lines", "chars", "links", "linked", "kinds")
+
+    def __init__(self, tag: str, attrs: list[tuple[str, str | None]], parent: _Element | None) -> None:
+        names = next((v.split() for n, v in attrs if n == "class" and v), None)
+        self.tag, self.kind, self.parent = tag, (tag, names[0] if names else ""), parent
+        self.skipped = parent is not None and parent.skipped
+        #: The outermost article that the element is or stands in.
+        self.article: _Element | None = parent and parent.article or (self if tag == "article" else None)
+        self.lines = self.chars = self.links = self.linked = 0
+        #: How many elements of each kind directly below have text that is more than links.
+        self.kinds: Counter[tuple[str, str]] = Counter()
+
+    def around(self) -> Iterator[_Element]:
+        """The element and all it stands in, from the inside out."""
+        at: _Element | None = self
+        while at is not None:
+            yield at
+            at = at.parent
+
+    def is_link_list(self) -> bool:
+        return self.tag in REGIONS and self.links > 1 and 2 * self.linked > self.chars
+
+    def region(self) -> _Element:
+        """The article around the element, or the least element that holds all blocks of its kind."""
+        if self.article is not None:
+            return self.article
+        for at in self.around():
+            if at.parent is None or at.is_link_list():
+                return at
+            if at.tag in REGIONS and at.lines > 1 and at.parent.kinds[at.kind] < 2:
+                return at
+        return self
+
+
 class _Lines(HTMLParser):
-    """Collects ``text, tags, region, in_article`` for each block of text that may be content."""
+    """Collects ``text, tags, element`` for each block of text that may be content."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, skipped, region, within an article
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.open = [_Element("", [], None)]
+        self.lines: list[tuple[str, int, _Element]] = []
         self.parts: list[str] = []
-        self.tags = self.regions = 0
-
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+        self.tags = self.links = self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, region, article = self._state()
-            self.lines.append((text, self.tags, region, article))
-        self.parts, self.tags = [], 0
+            block = next(e for e in reversed(self.open) if e.tag not in INLINE)
+            self.lines.append((text, self.tags, block))
+            for e in block.around():
+                e.lines += 1
+                e.chars += len(text)
+                e.links += self.links
+                e.linked += self.linked
+        self.parts, self.tags, self.links, self.linked = [], 0, 0, 0
+
+    def measure(self) -> None:
+        """Count the kinds of blocks once all text is known."""
+        seen = set()
+        for *_, block in self.lines:
+            for e in block.around():
+                if e in seen:
+                    break
+                seen.add(e)
+                if e.parent is not None and not e.is_link_list():
+                    e.parent.kinds[e.kind] += 1
 
     def _aside(self, tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
         if tag in NEVER or tag == "header" and not article:
@@ -77,17 +132,15 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.flush()
-            if self.open and self.open[-1][0] in ("p", "li", "dt", "dd") and (self.open[-1][0] == "p" or tag == self.open[-1][0]):
+            if self.open[-1].tag in ("p", "li", "dt", "dd") and (self.open[-1].tag == "p" or tag == self.open[-1].tag):
                 self.open.pop()
         if tag in VOID:
             return
-        skipped, region, article = self._state()
-        if not skipped:
-            skipped = self._aside(tag, attrs, article)
-            if tag == "article" and not article or tag in REGIONS and not article:
-                self.regions += 1
-                region = self.regions
-        self.open.append((tag, skipped, region, article or tag == "article"))
+        parent = self.open[-1]
+        element = _Element(tag, attrs, parent)
+        element.skipped = parent.skipped or self._aside(tag, attrs, parent.article is not None)
+        self.links += tag == "a" and not element.skipped
+        self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -98,14 +151,16 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.flush()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if not self.open[-1].skipped:
             self.parts.append(data)
+            if any(e.tag == "a" for e in self.open[-3:]):
+                self.linked += len(data.strip())
 
 
 def main_text(html: str | None) -> str:
@@ -116,17 +171,27 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.flush()
+    page.measure()
     lines = page.lines
-    if any(article for *_, article in lines):
-        lines = [x for x in lines if x[3]]
+    if any(block.article for *_, block in lines):
+        lines = [x for x in lines if x[2].article]
     if not lines:
         return ""
     ratio = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
     weight = np.convolve(np.ones(len(ratio)), _KERNEL)[2:-2]
     smooth = np.convolve(ratio, _KERNEL)[2:-2] / weight
     content = smooth >= min(smooth.std(), smooth.max())
-    chosen = {region for (_, _, region, _), yes in zip(lines, content, strict=True) if yes}
-    return " ".join(text for text, _, region, _ in lines if region in chosen)
+    regions = [block.region() for *_, block in lines]
+    size: Counter[_Element] = Counter()
+    for (text, *_), region, yes in zip(lines, regions, content, strict=True):
+        if yes:
+            size[region] += len(text)
+    main = max(size, key=size.__getitem__)
+    below = [main in block.around() for *_, block in lines]
+    own = [i for i, region in enumerate(regions) if below[i] and (region is main or not region.is_link_list())]
+    return " ".join(
+        text for i, (text, *_) in enumerate(lines) if regions[i] in size or below[i] and own[0] <= i <= own[-1]
+    )
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
