@@ -5,7 +5,9 @@ and the like are left out by their element or by what their class names say.
 The remaining text falls into lines, one per block; each line's ratio of text
 to tags is smoothed with a Gaussian over its neighbours, and lines above a
 threshold taken from the ratios' spread are content.  They select the regions
-they stand in, articles if the page has any.  Blocks of the same kind side by
+they stand in.  An article is a region of its own and is not smoothed with text
+outside articles; of articles and other text, both are kept only where the lesser
+region has at least half as much content as the greatest.  Blocks of the same kind side by
 side, such as paragraphs or sections in a ``div`` each, are one region with the
 element around them.  The region with the most content is kept whole, with its
 short lines and all that stands between them; only lists of links at its start
@@ -163,6 +165,10 @@ class _Lines(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _smooth(ratio: np.ndarray) -> np.ndarray:
+    return np.convolve(ratio, _KERNEL)[2:-2] / np.convolve(np.ones(len(ratio)), _KERNEL)[2:-2]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
     if not html:
@@ -173,13 +179,12 @@ def main_text(html: str | None) -> str:
     page.flush()
     page.measure()
     lines = page.lines
-    if any(block.article for *_, block in lines):
-        lines = [x for x in lines if x[2].article]
     if not lines:
         return ""
     ratio = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
-    weight = np.convolve(np.ones(len(ratio)), _KERNEL)[2:-2]
-    smooth = np.convolve(ratio, _KERNEL)[2:-2] / weight
+    articles = [block.article for *_, block in lines]
+    borders = [i for i in range(1, len(lines)) if (articles[i] is None) != (articles[i - 1] is None)]
+    smooth = np.concatenate([_smooth(part) for part in np.split(ratio, borders)])
     content = smooth >= min(smooth.std(), smooth.max())
     regions = [block.region() for *_, block in lines]
     size: Counter[_Element] = Counter()
@@ -187,10 +192,11 @@ def main_text(html: str | None) -> str:
         if yes:
             size[region] += len(text)
     main = max(size, key=size.__getitem__)
+    kept = {x for x, n in size.items() if 2 * n >= size[main] or (x.article is None) == (main.article is None)}
     below = [main in block.around() for *_, block in lines]
-    own = [i for i, region in enumerate(regions) if below[i] and (region is main or not region.is_link_list())]
+    own = [i for i, region in enumerate(regions) if below[i] and articles[i] is main.article and (region is main or not region.is_link_list())]
     return " ".join(
-        text for i, (text, *_) in enumerate(lines) if regions[i] in size or below[i] and own[0] <= i <= own[-1]
+        text for i, (text, *_) in enumerate(lines) if regions[i] in kept or below[i] and own[0] <= i <= own[-1]
     )
 
 
