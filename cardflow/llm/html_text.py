@@ -1,7 +1,11 @@
 """Extracting the main text of web pages.
 
 The standard library's parser streams a page's events.  Menus, footers, forms
-and the like are left out by their element or by what their class names say.
+and the like are left out by their element or by a class name that says so as a
+whole: ``sidebar`` or ``cookie-banner``, not ``has-sidebar``.  None is left out
+that holds most of the text in the page's articles or, on a page without one,
+most of its text; for menus, footers and comments, which outgrow short articles,
+that takes nearly all of it.
 The remaining text falls into lines, one per block; each line's ratio of text
 to tags is smoothed with a Gaussian over its neighbours, and lines above a
 threshold taken from the ratios' spread are content.  They select the regions
@@ -21,7 +25,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,7 +35,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-NEVER = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+NEVER = frozenset("button iframe noscript object script select style svg template textarea title".split())
+ASIDES = frozenset("aside dialog footer form head menu nav".split())
 REGIONS = frozenset("body div main section table td".split())
 #: Words in class, id or role that name parts of a page which are not its article.
 ASIDE_WORDS = frozenset(
@@ -40,95 +45,123 @@ ASIDE_WORDS = frozenset(
     " promo promoted related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe"
     " subscription toolbar widget".split()
 )
+#: Those of them that may hold more text than a short article.
+LONG_ASIDES = frozenset("comment comments commentlist disqus footer menu nav navbar navigation replies reply respond".split())
+#: Words that may stand beside them in one name, as in ``comment-list``.
+PART_WORDS = frozenset("area body bottom box container item items left list main panel post posts right section site slot top wrapper".split())
+MOST, NEARLY_ALL = 0.5, 0.9
 _SIGMA = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-2, 3) / _SIGMA) ** 2)
 _WORD = re.compile("[a-z]+")
 
 
+@lru_cache(4096)
+def _share_to_stay(names: str) -> float:
+    """The share of a page's text that an element of these names must hold to be kept; 0 if they name no aside."""
+    share = 0.0
+    for name in names.lower().split():
+        found = set(_WORD.findall(name))
+        if found & ASIDE_WORDS and found <= ASIDE_WORDS | PART_WORDS:
+            share = max(share, NEARLY_ALL if found & LONG_ASIDES else MOST)
+    return share
+
+
 class _Element:
     """An element of a page, with counts of the text below it."""
 
-    __slots__ = ("tag", "kind", "parent", "skipped", "article", "lines", "chars", "links", "linked", "kinds")
-
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]], parent: _Element | None) -> None:
         names = next((v.split() for n, v in attrs if n == "class" and v), None)
         self.tag, self.kind, self.parent = tag, (tag, names[0] if names else ""), parent
-        self.skipped = parent is not None and parent.skipped
-        #: The outermost article that the element is or stands in.
+        #: The outermost article, the innermost block and the link that the element is or stands in.
         self.article: _Element | None = parent and parent.article or (self if tag == "article" else None)
+        self.block: _Element = parent.block if parent and tag in INLINE else self
+        self.link: _Element | None = self if tag == "a" else parent and parent.link
+        self.never = tag in NEVER or parent is not None and parent.never
+        self.share = self._share(attrs)
+        self.leads = tag == "main" or self.article is self and not any(n in ("class", "id") and _share_to_stay(v or "") for n, v in attrs)
+        #: Characters outside links, in all and in articles, before asides are left out.
+        self.plain = self.led = 0
+        #: The same element's text afterwards.
         self.lines = self.chars = self.links = self.linked = 0
-        #: How many elements of each kind directly below have text that is more than links.
-        self.kinds: Counter[tuple[str, str]] = Counter()
-
-    def around(self) -> Iterator[_Element]:
-        """The element and all it stands in, from the inside out."""
-        at: _Element | None = self
-        while at is not None:
-            yield at
-            at = at.parent
+        self.out = False
+        self.region = self
+
+    def _share(self, attrs: list[tuple[str, str | None]]) -> float:
+        """The share of the page's text that keeps the element from being left out; 0 if it is no aside."""
+        inner = self.article is not None and self.article is not self
+        share = 0.0
+        if self.tag in ASIDES or self.tag == "header" and not inner:
+            share = NEARLY_ALL if self.tag in LONG_ASIDES else MOST
+        named = ("class", "id", "role")
+        if self.tag in ("html", "body", "main") or self.tag == "article" and not inner:
+            named = ("role",)
+        for name, value in attrs:
+            value = value or ""
+            if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and "display:none" in value.lower().replace(" ", ""):
+                share = max(share, MOST)
+            if name in named:
+                share = max(share, _share_to_stay(value))
+        return share
 
     def is_link_list(self) -> bool:
         return self.tag in REGIONS and self.links > 1 and 2 * self.linked > self.chars
 
-    def region(self) -> _Element:
-        """The article around the element, or the least element that holds all blocks of its kind."""
-        if self.article is not None:
-            return self.article
-        for at in self.around():
-            if at.parent is None or at.is_link_list():
-                return at
-            if at.tag in REGIONS and at.lines > 1 and at.parent.kinds[at.kind] < 2:
-                return at
-        return self
-
 
-class _Lines(HTMLParser):
-    """Collects ``text, tags, element`` for each block of text that may be content."""
+class _Page(HTMLParser):
+    """Collects the elements of a page and its blocks of text, each with its number of tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", [], None)]
-        self.lines: list[tuple[str, int, _Element]] = []
-        self.parts: list[str] = []
-        self.tags = self.links = self.linked = 0
+        self.elements = [_Element("", [], None)]
+        self.open = self.elements[:]
+        self.found: list[tuple[list[tuple[str, _Element]], int, _Element]] = []
+        self.parts: list[tuple[str, _Element]] = []
+        self.tags = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            block = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.lines.append((text, self.tags, block))
-            for e in block.around():
-                e.lines += 1
-                e.chars += len(text)
-                e.links += self.links
-                e.linked += self.linked
-        self.parts, self.tags, self.links, self.linked = [], 0, 0, 0
-
-    def measure(self) -> None:
-        """Count the kinds of blocks once all text is known."""
-        seen = set()
-        for *_, block in self.lines:
-            for e in block.around():
-                if e in seen:
-                    break
-                seen.add(e)
-                if e.parent is not None and not e.is_link_list():
-                    e.parent.kinds[e.kind] += 1
-
-    def _aside(self, tag: str, attrs: list[tuple[str, str | None]], article: bool) -> bool:
-        if tag in NEVER or tag == "header" and not article:
-            return True
-        if tag in ("html", "body", "article", "main"):
-            names = ("role",)
-        else:
-            names = ("class", "id", "role")
-        for name, value in attrs:
-            value = (value or "").lower()
-            if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-                return True
-            if name in names and not ASIDE_WORDS.isdisjoint(_WORD.findall(value)):
-                return True
-        return tag == "article" and article and any(n == "class" and not ASIDE_WORDS.isdisjoint(_WORD.findall((v or "").lower())) for n, v in attrs)
+        if self.parts:
+            self.found.append((self.parts, self.tags, self.open[-1].block))
+        self.parts, self.tags = [], 0
+
+    def _leave_out_asides(self) -> None:
+        root, *others = self.elements
+        for e in reversed(others):
+            e.parent.plain += e.plain
+            e.parent.led += e.plain if e.leads else e.led
+        for e in others:
+            stays = e.led > e.share * root.led or e.plain > (NEARLY_ALL if root.led else e.share) * root.plain
+            e.out = e.parent.out or e.share > 0 and not stays
+
+    def lines(self) -> list[tuple[str, int, _Element]]:
+        """``text, tags, block`` of each block that may be content; sets the regions of the elements."""
+        self.flush()
+        self._leave_out_asides()
+        lines = []
+        for parts, tags, block in self.found:
+            parts = [x for x in parts if not x[1].out]
+            text = " ".join("".join([data for data, _ in parts]).split())
+            if text:
+                lines.append((text, tags, block))
+                block.lines += 1
+                block.chars += len(text)
+                block.links += len({e.link for _, e in parts if e.link})
+                block.linked += sum(len(data.strip()) for data, e in parts if e.link)
+        root, *others = self.elements
+        alike: Counter[tuple[_Element, tuple[str, str]]] = Counter()
+        for e in reversed(others):
+            if e.lines:
+                e.parent.lines += e.lines
+                e.parent.chars += e.chars
+                e.parent.links += e.links
+                e.parent.linked += e.linked
+                if not e.is_link_list():
+                    alike[e.parent, e.kind] += 1
+        for e in others:
+            if e.article is not None:
+                e.region = e.article
+            elif not e.is_link_list() and (e.tag not in REGIONS or e.lines < 2 or alike[e.parent, e.kind] > 1):
+                e.region = e.parent.region
+        return lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -138,11 +171,8 @@ class _Lines(HTMLParser):
                 self.open.pop()
         if tag in VOID:
             return
-        parent = self.open[-1]
-        element = _Element(tag, attrs, parent)
-        element.skipped = parent.skipped or self._aside(tag, attrs, parent.article is not None)
-        self.links += tag == "a" and not element.skipped
-        self.open.append(element)
+        self.open.append(_Element(tag, attrs, self.open[-1]))
+        self.elements.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -159,10 +189,11 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skipped:
-            self.parts.append(data)
-            if any(e.tag == "a" for e in self.open[-3:]):
-                self.linked += len(data.strip())
+        at = self.open[-1]
+        if not at.never:
+            self.parts.append((data, at))
+            if at.link is None:
+                at.plain += len(data.strip())
 
 
 def _smooth(ratio: np.ndarray) -> np.ndarray:
@@ -173,12 +204,10 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
     if not html:
         return ""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
     page.close()
-    page.flush()
-    page.measure()
-    lines = page.lines
+    lines = page.lines()
     if not lines:
         return ""
     ratio = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
@@ -186,14 +215,18 @@ def main_text(html: str | None) -> str:
     borders = [i for i in range(1, len(lines)) if (articles[i] is None) != (articles[i - 1] is None)]
     smooth = np.concatenate([_smooth(part) for part in np.split(ratio, borders)])
     content = smooth >= min(smooth.std(), smooth.max())
-    regions = [block.region() for *_, block in lines]
+    regions = [block.region for *_, block in lines]
     size: Counter[_Element] = Counter()
     for (text, *_), region, yes in zip(lines, regions, content, strict=True):
         if yes:
             size[region] += len(text)
     main = max(size, key=size.__getitem__)
     kept = {x for x, n in size.items() if 2 * n >= size[main] or (x.article is None) == (main.article is None)}
-    below = [main in block.around() for *_, block in lines]
+    inside = {main}
+    for e in page.elements:
+        if e.parent in inside:
+            inside.add(e)
+    below = [block in inside for *_, block in lines]
     own = [i for i, region in enumerate(regions) if below[i] and articles[i] is main.article and (region is main or not region.is_link_list())]
     return " ".join(
         text for i, (text, *_) in enumerate(lines) if regions[i] in kept or below[i] and own[0] <= i <= own[-1]
