@@ -7,6 +7,10 @@ them in a single pass over the scan, without a shuffle or a user function.
 Rules: a text needs ten words; at most a fifth of its words may stand in
 passages of five words that occur twice; and each row of ``RULES`` must hold.
 A null text counts as empty and is rejected.  Repeated rows are judged alike.
+
+Stop words are only asked of texts in the letters of the languages that have a
+list.  In scripts without spaces, two characters count as a word where the
+rules need a number of words.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ STOP_WORDS = (
 )
 
 
+#: Letters that none of these languages use; a text with one in a hundred characters is in another.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZßàâäæçéèêëîïôöœùûüÿáíóúñÀÂÄÆÇÉÈÊËÎÏÔÖŒÙÛÜŸÁÍÓÚÑªº]]"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 class Rule(NamedTuple):
     """``low <= numerator / denominator <= high``; a bound of None is open.
 
@@ -48,9 +57,9 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 2.0, 14.0),
-    Rule("symbols", "n_symbols", "n_words", None, 0.1),
-    Rule("stop_words", "n_stop_words", "n_words", 0.05, None),
+    Rule("word_length", "word_chars", "size", 2.0, 14.0),
+    Rule("symbols", "n_symbols", "size", None, 0.1),
+    Rule("stop_words", "n_stop_words", "listed_size", 0.05, None),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.4),
 )
 
@@ -135,10 +144,23 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
     An input column named ``quality`` is replaced.
     """
+    text = F.coalesce(F.col(text), F.lit(""))
+
+    def sized(s: Column) -> Column:
+        """``s`` with the number of words for the rules, and that of words in languages with a list of stop words."""
+
+        def of(other: Column) -> Column:
+            unspaced = F.when(other > 0, F.regexp_count(text, F.lit(UNSPACED))).otherwise(0)
+            half = F.shiftright(unspaced, 1)
+            size = F.when(2 * unspaced > s["word_chars"], half).otherwise(F.greatest(s["n_words"], half))
+            listed = F.when(100 * other < s["word_chars"], s["n_words"]).otherwise(0)
+            return s.withField("size", size).withField("listed_size", listed)
+
+        return let(F.regexp_count(text, F.lit(OTHER_LETTERS)), of)
 
     def verdict(s: Column) -> Column:
-        failed = (s["n_words"] < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
-        return s.withField("base_failed", failed).withField("kept", ~failed & holds(rules, s))
+        failed = (F.greatest(s["n_words"], s["size"]) < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
+        return s.withField("base_failed", failed).withField("kept", ~failed & holds(rules, s)).dropFields("size", "listed_size")
 
     # A filter on the verdict moves into the scan; as one expression it measures each text once, not once a rule.
-    return docs.withColumn("quality", let(statistics(F.col(text)), verdict))
+    return docs.withColumn("quality", let(let(statistics(text), sized), verdict))
