@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import jaccard_join, mixing, personal_data, piece_encoding, quality
 from cardflow.llm.expressions import words
+from cardflow.operators.ids import assign_ids
 from cardflow.session import fresh_dir
 from cardflow.sources.tables import read_table
 
@@ -24,8 +25,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality.judge(docs).filter("quality.kept").select(*docs.columns)
 
 
+def _with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id in every row."""
+    without = F.col("doc_id").isNull()
+    greatest, missing = docs.agg(F.max("doc_id"), F.count_if(without)).first()
+    if not missing:
+        return docs
+    start = 1 if greatest is None else greatest + 1
+    given = assign_ids(docs.filter(without), ["text", "source"], start=start, id_col="doc_id", rows=missing)
+    return docs.filter(~without).unionByName(given)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of near copies."""
+    """Keep one document, that with the least id, of each group of near copies.
+
+    Documents without an id are given new ones above all others first.
+    """
+    docs = _with_ids(docs)
     groups = jaccard_join.similar_documents(docs)
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
