@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import (
+    fill_in_middle,
     html_text,
     jaccard_join,
     language,
@@ -112,3 +113,17 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(read_table(spark, sf_dir, "documents"), width=3, percent=90)
+
+
+def middle_filling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form, parts and digests of every document rearranged for filling in its middle."""
+    docs = fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n"),
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
+    )
