@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardflow.llm import (
     fill_in_middle,
     html_text,
+    importance,
     jaccard_join,
     language,
     mixing,
@@ -127,3 +128,10 @@ def middle_filling_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("fim.output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
     )
+
+
+def target_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, read_table(spark, sf_dir, "benchmark").select("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
