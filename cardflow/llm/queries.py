@@ -13,6 +13,7 @@ from cardflow.llm import (
     importance,
     jaccard_join,
     language,
+    line_quality,
     mixing,
     personal_data,
     piece_encoding,
@@ -135,3 +136,14 @@ def target_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     drawn = importance.resample(docs, read_table(spark, sf_dir, "benchmark").select("text"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, sf_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's quality score, learned from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("good"))
+    score = F.col("quality.score")
+    return line_quality.score(docs, line_quality.learn(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
+    )
