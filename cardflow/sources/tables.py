@@ -75,3 +75,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
         return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
     except AttributeError:
         return os.path.isdir(path.removeprefix("file:"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path`` in its Hadoop file system."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)

@@ -2,11 +2,14 @@ import datetime as dt
 import math
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from cardflow.schemas import TX_REQUESTS
+from cardflow.plans.topic import archive_topic
+from cardflow.schemas import TOPIC_LOG, TX_REQUESTS
 from cardflow.session import fresh_dir
-from cardflow.sources.archive import compact_archive, read_archive, write_archive
+from cardflow.sources import archive
+from cardflow.sources.archive import compact_archive, read_archive, write_archive, write_batch_files
 from cardflow.sources.requests import read_raw, write_raw
 
 UTC = dt.timezone.utc
@@ -38,16 +41,79 @@ def test_read_archive_prunes_days(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*dt#", plan)
 
 
-def test_compaction_keeps_lines_and_bounds_files(spark):
-    root, new_root = fresh_dir(spark, "arch"), fresh_dir(spark, "compacted")
+def by_name(df):
+    """Lines of each day in the order of file name and line number."""
+    days = {}
+    for r in sorted(df.collect(), key=lambda r: (r["object_key"], r["line_no"])):
+        days.setdefault(r["dt"], []).append(r["line"])
+    return days
+
+
+def test_compaction_keeps_lines_in_order(spark):
+    root = fresh_dir(spark, "arch")
+    write_archive(archive_lines(spark).repartition(8), root, batch_size=2)
+    before = by_name(read_archive(spark, root, line_numbers=True))
+    stats = {r["dt"]: tuple(r)[1:] for r in compact_archive(spark, root, lines_per_file=7).collect()}
+    assert by_name(read_archive(spark, root, line_numbers=True)) == before
+    assert {d: s[1:] for d, s in stats.items()} == {d: (len(x), math.ceil(len(x) / 7), len(x)) for d, x in before.items()}
+    assert stats[dt.date(2024, 1, 1)][0] > 4
+    again = {r["dt"]: tuple(r)[1:] for r in compact_archive(spark, root, lines_per_file=7).collect()}
+    assert again == {d: (*s[2:], *s[2:]) for d, s in stats.items()}
+
+
+def test_readers_pass_over_a_failed_compaction(spark, monkeypatch):
+    root = fresh_dir(spark, "arch")
     write_archive(archive_lines(spark).repartition(8), root, batch_size=2)
-    before = sorted((str(r["dt"]), r["line"]) for r in read_archive(spark, root).collect())
-    stats = {str(r["dt"]): (r["lines"], r["files"]) for r in compact_archive(spark, root, new_root, lines_per_file=7).collect()}
-    after = sorted((str(r["dt"]), r["line"]) for r in read_archive(spark, new_root).collect())
-    assert before == after
-    for day, (lines, files) in stats.items():
-        assert files <= math.ceil(lines / 7)
-    assert stats["2024-01-01"][0] == 25
+    before = by_name(read_archive(spark, root, line_numbers=True))
+
+    def fail_after_writing(files, *args, **kwargs):
+        if kwargs.get("replaces"):
+            files.collect()
+            raise RuntimeError("lost")
+        publish(files, *args, **kwargs)
+
+    publish = archive._publish
+    monkeypatch.setattr(archive, "_publish", fail_after_writing)
+    with pytest.raises(RuntimeError):
+        compact_archive(spark, root)
+    assert by_name(read_archive(spark, root, line_numbers=True)) == before
+    monkeypatch.undo()
+    assert {r["files_after"] for r in compact_archive(spark, root).collect()} == {1}
+    assert by_name(read_archive(spark, root, line_numbers=True)) == before
+
+
+def test_batches_keep_their_names_and_repeated_names_add_lines(spark):
+    root = fresh_dir(spark, "arch")
+    day = dt.date(2024, 1, 1)
+    schema = "dt date, batch_name string, position int, line string"
+    write_batch_files(spark.createDataFrame([(day, "b.json", i, f"{i}") for i in range(5)] + [(None, "b.json", 1, "")], schema), root)
+    write_batch_files(spark.createDataFrame([(day, "b.json", 1, "late"), (day, "c.json", 1, "é")], schema), root)
+    files = {}
+    for r in sorted(read_archive(spark, root, line_numbers=True).collect(), key=lambda r: r["line_no"]):
+        files.setdefault(r["object_key"].rpartition("archive/")[2], []).append(r["line"])
+    assert files == {
+        "dt=2024-01-01/b.json": ["0", "1", "2", "3", "4"], "dt=__HIVE_DEFAULT_PARTITION__/b.json": [""],
+        "dt=2024-01-01/b-v3.json": ["late"], "dt=2024-01-01/c.json": ["é"],
+    }
+    assert {r["line"] for r in read_archive(spark, root, dates=["2024-01-01"]).collect()} == {*"01234", "late", "é"}
+    assert read_archive(spark, root, dates=["2023-01-01"]).count() == 0
+    compact_archive(spark, root)
+    write_batch_files(spark.createDataFrame([(day, "d.json", 1, "new")], schema), root)
+    assert read_archive(spark, root).count() == 9
+
+
+def test_archived_topic_is_read_back_from_batch_files(spark):
+    start = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
+    rows = [("card_tx", p, i, None, f"{p} {i}\n" if i % 9 else None, start + dt.timedelta(seconds=i // 10)) for p in (0, 1) for i in range(450)]
+    root = fresh_dir(spark, "arch")
+    stored = {(r["kpartition"], r["koffset"]): (r["batch_name"], r["line"]) for r in archive_topic(spark.createDataFrame(rows, TOPIC_LOG), root).collect()}
+    assert len(stored) == 900
+    for _, p, i, _, value, _ in rows:
+        window, chunk = (0, i // 100) if i < 300 else (1, (i - 300) // 100)
+        suffix = f"-p{p}-c{chunk}" if p or chunk else ""
+        name = f"transactions_2024-01-01-12-0{window and 1}-{'00' if window else '30'}{suffix}.json"
+        assert stored[p, i] == (name, (value or "").replace("\n", " "))
+    assert read_archive(spark, root).groupBy("object_key").count().agg(F.max("count")).first()[0] == 100
 
 
 def test_raw_copies_round_trip_every_byte(spark):
