@@ -46,3 +46,23 @@ def access_errors(records: DataFrame) -> DataFrame:
         .groupBy("principal", "operation", "http_status", "error_code")
         .agg(F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
+
+
+def grant_usage(records: DataFrame, grants: DataFrame) -> DataFrame:
+    """How often and when each grant was used: ``principal, action, prefix, uses, first_used, last_used``.
+
+    An access uses every grant of its principal and action whose prefix its key starts
+    with.  Keys are cut to the lengths that prefixes have, so that a prefix match becomes
+    an equality, and counted before they meet the grants.  Unused grants stay, with 0.
+    """
+    lengths = [n for (n,) in grants.select(F.length("prefix")).distinct().collect() if n is not None]
+    key = F.col("object_key")
+    cuts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length(key))
+    used = (
+        records.select("principal", "action", "ts", key, F.explode(cuts).alias("_n"))
+        .groupBy("principal", "action", F.substring(key, F.lit(1), F.col("_n")).alias("prefix"))
+        .agg(F.count(F.lit(1)).alias("uses"), F.min("ts").alias("first_used"), F.max("ts").alias("last_used"))
+    )
+    return grants.join(used, ["principal", "action", "prefix"], "left").select(
+        "principal", "action", "prefix", F.coalesce("uses", F.lit(0)).alias("uses"), "first_used", "last_used"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.text import PLAIN_DECIMAL_MINUS, date_from_text, decimal_from_text, strip_ws
-from cardflow.operators.constraints import ColumnSpec, TableSpec
+from cardflow.operators.constraints import ColumnSpec, TableSpec, check_passes, typed_rows
 
 PAYMENT_TYPE = "transaction"
 # The states the ledger's check_state admits.
@@ -102,3 +102,23 @@ def state_funnel(events: DataFrame) -> DataFrame:
             F.count(F.when(s.isNotNull() & ~s.isin(*LEDGER_STATES), 1)).alias("other"),
         )
     )
+
+
+def duplicate_ids(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Supplied ids that several feed rows carry, and the rows that loading them skips.
+
+    Returns ``(summary, skipped)``.  Per id, ``stored_seq`` is the row that an empty ledger
+    would store, the first that passes the table's rules; the other passing rows are
+    skipped as conflicts, whatever they say.  Rows that fail a rule are no conflicts.
+    """
+    rules = typed_rows(events.filter("id is not null"), LEDGER_SPEC)
+    passes = F.col("reason").isNull() & check_passes(state_check())
+    seq = F.when(passes, F.col("feed_seq"))
+    summary = (
+        rules.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("feed_rows"), F.count_if(~passes).alias("rejected_rows"), F.min(seq).alias("stored_seq"), F.count(seq).alias("_passing"))
+        .filter("feed_rows > 1")
+    )
+    others = F.greatest(F.col("_passing") - 1, F.lit(0)).alias("skipped_rows")
+    skipped = rules.filter(passes).join(summary.select("id", "stored_seq"), "id").filter("feed_seq > stored_seq")
+    return summary.select("id", "feed_rows", "rejected_rows", "stored_seq", others), skipped.select(*events.columns)

@@ -64,3 +64,8 @@ def payment_edges(events: DataFrame) -> DataFrame:
 
 def user_merchant_components_job(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(payment_edges(events_of(spark, root)))
+
+
+def ledger_duplicate_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    summary, _skipped = ops.duplicate_ids(events_of(spark, root))
+    return summary

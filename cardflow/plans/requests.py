@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.operators.cards import mask_card_numbers
 from cardflow.operators.envelope import encode_envelope
 from cardflow.operators.ids import assign_ids
 from cardflow.operators.keyed import table_exists
@@ -16,6 +17,7 @@ from cardflow.operators.requests import (
     parse_body,
 )
 from cardflow.session import fresh_dir, use_utc
+from cardflow.sources.aggregate_store import read_aggregate, write_aggregate
 from cardflow.sources.jdbc import read_jdbc, write_jdbc
 from cardflow.sources.requests import read_raw, read_requests, write_raw
 from cardflow.sources.tables import read_table, table_path
@@ -125,6 +127,17 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, root: str, topic:
     return spark.read.parquet(table)
 
 
+def store_masked_requests(parsed: DataFrame, area: str) -> DataFrame:
+    """Copy readable requests to the analytics area by day, with card numbers masked.
+
+    The raw bodies stay behind, since they may hold the numbers too.
+    """
+    masked = mask_card_numbers(parsed, "description").withColumn("dt", F.to_date("received_at"))
+    masked = masked.select("request_seq", "received_at", *REQUEST_FIELDS, "card_numbers", "dt")
+    write_aggregate(masked, area, "requests")
+    return read_aggregate(parsed.sparkSession, area, "requests", masked.schema)
+
+
 def ingest_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_requests(spark, requests_of(spark, root), fresh_dir(spark, "ingest")).select(*TX_COLUMNS)
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import topic as ops
 from cardflow.operators.envelope import TRANSACTION_FIELDS, classify_messages, decode_envelope, decoded
 from cardflow.operators.refresh import read_totals, refresh_aggregates
 from cardflow.session import fresh_dir, use_utc
-from cardflow.sources.archive import archive_lines_of, day_of_key, key_of, read_archive, write_archive, write_batch_files
+from cardflow.sources.archive import archive_lines_of, day_of_key, key_of, read_archive, write_archive, write_batches
 from cardflow.sources.tables import read_table, table_path
 from cardflow.sources.topic import DEFAULT_TOPIC, read_topic
 
@@ -36,23 +36,14 @@ def assign_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_topic(records: DataFrame, root: str, batch_size: int = 100, flush_seconds: int = 30) -> DataFrame:
-    """Archive the records of a topic, each flush batch in a file of its name under ``archive/dt=DATE/``.
+    """Archive a topic's records in batch files and return them as read back from there.
 
-    A batch whose messages were created on several days has a file for each.
-    Returns ``topic, kpartition, koffset, dt, batch_name, line`` as read back
-    from the files: a record's line is found by its place in its file.
+    A record's ``line`` is found by its place in its file.
     """
-    in_file = Window.partitionBy("dt", "batch_name").orderBy("topic", "kpartition", "koffset")
-    batches = ops.assign_batches(archive_lines_of(records), batch_size, flush_seconds)
-    batches = batches.withColumn("position", F.row_number().over(in_file)).select(
-        "topic", "kpartition", "koffset", "dt", "batch_name", "position", "line"
-    ).checkpoint()
-    write_batch_files(batches, root)
-    stored = read_archive(batches.sparkSession, root, line_numbers=True)
+    batches = write_batches(records, root, batch_size, flush_seconds)
+    stored = read_archive(batches.sparkSession, root, line_numbers=True).withColumnRenamed("line_no", "position")
     places = batches.drop("line").withColumn("object_key", key_of(F.col("dt"), F.col("batch_name"))).drop("dt")
-    return stored.withColumnRenamed("line_no", "position").join(places, ["object_key", "position"]).select(
-        "topic", "kpartition", "koffset", "dt", "batch_name", "line"
-    )
+    return stored.join(places, ["object_key", "position"]).select("topic", "kpartition", "koffset", "dt", "batch_name", "line")
 
 
 def archive_topic_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import aggregates as agg
+from cardflow.operators.envelope import TRANSACTION_FIELDS, decoded
+from cardflow.operators.fraud import account_history
+from cardflow.operators.refresh import POSITION, winners
 from cardflow.operators.requests import accepted_transactions
+from cardflow.operators.restore import restore_transactions
 from cardflow.plans.requests import requests_of
 from cardflow.schemas import TRANSACTION_TOTALS
-from cardflow.session import fresh_dir
+from cardflow.session import fresh_dir, use_utc
 from cardflow.sources.aggregate_store import read_aggregate, write_aggregate
+from cardflow.sources.tables import read_table
 
 
 def accepted(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +59,25 @@ def write_aggregate_job(spark: SparkSession, root: str) -> DataFrame:
                     & (F.col("received_at") < F.lit("2024-03-01T00:00:00Z").cast("timestamp")))
     write_aggregate(agg.transaction_totals(feb), area, "transaction_totals")
     return read_aggregate(spark, area, "transaction_totals", TRANSACTION_TOTALS)
+
+
+def restore_transactions_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions table as the archive and the topic's messages hold it."""
+    use_utc(spark)
+    lines, records = read_table(spark, root, "archive_lines"), read_table(spark, root, "topic_log")
+    return restore_transactions(spark, lines, records, fresh_dir(spark, "restored")).table
+
+
+def archived_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived transaction: the first copy by file and line number."""
+    use_utc(spark)
+    fields = TRANSACTION_FIELDS[1:]
+    return winners(decoded(read_table(spark, root, "archive_lines"), "line"), POSITION, fields).drop(*POSITION)
+
+
+def fraud_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store what each account did before each transaction, by day, for fraud detection."""
+    area = fresh_dir(spark, "analytics")
+    features = account_history(archived_transactions(spark, root))
+    write_aggregate(features, area, "fraud_features")
+    return read_aggregate(spark, area, "fraud_features", features.schema)

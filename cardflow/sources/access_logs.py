@@ -114,9 +114,6 @@ def read_access_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok.drop("line"), rejects.select("log_object", "line", "reason")
 
 
-def read_access_log_text(spark, root: str) -> DataFrame:
-    """Access-log files under ``root`` as ``log_object, line`` rows."""
-    return spark.read.text(root).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"(access-logs/[^/]+)$", 1).alias("log_object"),
-        F.col("value").alias("line"),
-    )
+def access_log_object(path: Column) -> Column:
+    """The log's object key, from the path of its file."""
+    return F.regexp_extract(path, r"(access-logs/[^/]+)$", 1)

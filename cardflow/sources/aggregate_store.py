@@ -8,18 +8,21 @@ write complete days: a day written with only some of its keys loses the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-
 def aggregate_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
 def write_aggregate(df: DataFrame, root: str, name: str, day_col: str = "dt") -> None:
-    """Replace the days present in ``df`` under ``root/name/dt=DATE/``."""
+    """Replace the days present in ``df`` under ``root/name/dt=DATE/``.
+
+    Small days get one file each; adaptive execution splits a large one over several tasks.
+    """
     (
-        df.repartition(day_col)
+        df.hint("rebalance", F.col(day_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
