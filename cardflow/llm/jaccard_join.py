@@ -36,13 +36,13 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Most rows of a group, of the queries compared with it at a time, and about the most tokens of either.
 GROUP_ROWS = 1024
 QUERY_ROWS = 1024
-PART_TOKENS = 4_000_000
+PART_TOKENS = 1_000_000
 #: Tokens ordered last: those that open at least ``COMMON_IN`` documents, at most ``COMMON_MOST`` of them (8 bytes each).
 COMMON_IN = 24
 COMMON_MOST = 250_000
 #: Tokens that a query must share with a group's union, k above; fewer if the threshold asks for fewer.
 LEAST_SHARED = 4
-#: Up to so many rows of ids and groups are sent to the documents; beyond that, both sides are shuffled.
+#: Up to so many rows of ids or keys are sent to the rows they belong to; beyond that, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
 _COLUMNS = 4_096
 
@@ -126,11 +126,17 @@ def _edges(ids: np.ndarray, similar: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"src": ids[moved], "dst": ids[label[moved]]})
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows`` to join with, broadcast if they are few enough, so that no hot key draws its rows into one task."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _parts(rows: DataFrame, key: str, most: int, out: str) -> DataFrame:
     """Deal the rows of each ``key`` into parts of about ``most`` rows or ``PART_TOKENS`` tokens, by a hash of their id."""
     parts = F.greatest(F.ceil(F.count(F.lit(1)) / most), F.ceil(F.sum("n") / PART_TOKENS))
-    counts = rows.groupBy(key).agg(parts.alias("_parts"))
-    return rows.join(counts, key).withColumn(out, F.pmod(F.xxhash64("id"), F.col("_parts"))).drop("_parts")
+    several = _sent(rows.groupBy(key).agg(parts.alias("_parts")).filter("_parts > 1"))
+    return rows.join(several, key, "left").withColumn(out, F.pmod(F.xxhash64("id"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,12 +157,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
         F.get("tokens", F.lit(0)).alias("family"), _common_last(common)(F.col("tokens"), _first(F.col("n"), percent, LEAST_SHARED)).alias("first"),
     ).checkpoint()
     same = ["n", "sign", "sign2"]
-    distinct = signed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("family").alias("family"), F.first("first").alias("first"))
+    distinct = signed.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("family").alias("family"))
     members = _parts(distinct, "family", GROUP_ROWS, "part").withColumn("group", F.xxhash64("family", "part")).checkpoint()
 
     def with_tokens(rows: DataFrame) -> DataFrame:
         """``rows`` with the tokens of their documents, made from the texts so that whole sets move only once, to their group."""
-        chosen = source.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "id")
+        chosen = source.join(_sent(rows), "id")
         return chosen.select(*(F.col(c).alias(c) for c in rows.columns), shingles(F.col("text"), width).alias("tokens"))
 
     def within(rows: pd.DataFrame) -> pd.DataFrame:
@@ -165,10 +171,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
 
     # Links within each group and to the leading set of its family.
     edge, several = "src long, dst long", F.count(F.lit(1)).alias("rows")
-    inside = members.join(members.groupBy("group").agg(several).filter("rows > 1"), "group").select("id", "group")
+    groups = members.groupBy("group", "family").agg(several)
     families = members.groupBy("family").agg(F.min("id").alias("leader"), several).filter("rows > 1")
-    leaders = members.join(families, "family").select(F.col("leader").alias("id"), "group")
-    compared = inside.unionByName(leaders).distinct().checkpoint()
+    inside = members.join(_sent(groups.filter("rows > 1").select("group")), "group").select("id", "group")
+    leaders = groups.join(families, "family").select(F.col("leader").alias("id"), "group")
+    compared = inside.unionByName(leaders).distinct()
     near = with_tokens(compared).groupBy("group").applyInPandas(within, edge).checkpoint()
     label = F.coalesce("component", "id")
     joined = component_labels(near).withColumnRenamed("node", "id")
@@ -177,7 +184,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
 
     # Only tokens that more than one component has can lead to further links.
     reach = (F.min("component").alias("lo"), F.max("component").alias("hi"))
-    tokens = placed.select("id", F.explode("first").alias("token"), "component")
+    opened = signed.select("id", "sign", "first").join(_sent(placed.select("id", "sign", "component")), ["id", "sign"])
+    tokens = opened.select("id", F.explode("first").alias("token"), "component")
     shared = tokens.groupBy("token").agg(*reach, F.count(F.lit(1)).alias("docs")).filter("lo < hi").select("token", "docs")
     met = tokens.drop("component").join(shared, "token").checkpoint()
 
@@ -212,8 +220,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, key: s
         ids = np.concatenate([found["id"].to_numpy(), queries["id"].to_numpy()])
         return _edges(ids, _similar([*found["tokens"], *queries["tokens"]], len(found), percent))
 
-    opened = placed.select("id", "group").join(asked.select("group", "turn").distinct(), "group").checkpoint()
-    far = with_tokens(opened).groupBy("group", "turn").cogroup(with_tokens(asked).groupBy("group", "turn")).applyInPandas(across, edge)
+    found = placed.select("id", "group").join(_sent(asked.select("group", "turn").distinct()), "group")
+    far = with_tokens(found).groupBy("group", "turn").cogroup(with_tokens(asked).groupBy("group", "turn")).applyInPandas(across, edge)
 
     labels = component_labels(near.unionByName(far))
     classes = distinct.select(*same, "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select(*same, label.alias("component_id"))
