@@ -10,7 +10,8 @@ one direction that changes neither the expected number of documents nor that
 of words, until one of them reaches 0 or 1.  Blocks of a source are settled in
 parallel; each leaves at most two documents open, and these meet in the next
 level until one block is left, where the last two are settled so that the words
-come nearest to the target.  Moves are drawn from a generator seeded by the
+come nearest to the target, and a few others are exchanged if that comes nearer
+still.  Documents of size 0 change no total and are taken like others.  Moves are drawn from a generator seeded by the
 block, so a rerun gives the same mix.
 """
 
@@ -20,6 +21,7 @@ import random
 from functools import reduce
 from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,9 +82,29 @@ def settle(chances: list[float], sizes: list[int], land: bool, seed: str) -> lis
         best = min(product((0.0, 1.0), repeat=len(open_)), key=lambda xs: abs(others + sum(x * sizes[i] for x, i in zip(xs, open_, strict=True)) - wanted))
         for i, x in zip(open_, best, strict=True):
             out[i] = x
+    if land:
+        _exchange(out, sizes, [k for k, chance in enumerate(chances) if 0.0 < chance < 1.0], wanted)
     return out
 
 
+def _exchange(out: list[float], sizes: list[int], free: list[int], wanted: float) -> None:
+    """Turn one or two choices among ``free`` at a time while that brings the total size nearer to ``wanted``."""
+    gap = wanted - sum(x * s for x, s in zip(out, sizes, strict=True))
+    while len(free) > 1:
+        steps = np.array([sizes[k] * (1 - 2 * out[k]) for k in free])
+        order = np.argsort(steps, kind="stable")
+        # For each choice the partner that, turned with it, comes nearest: a neighbour of what is left of the gap.
+        after = np.searchsorted(steps[order], gap - steps)
+        partner = np.stack([order[np.clip(after + d, 0, len(free) - 1)] for d in (-2, -1, 0, 1)])
+        left = np.abs(gap - steps - np.where(partner == np.arange(len(free)), 0, steps[partner]))
+        way, k = np.unravel_index(np.argmin(left), left.shape)
+        if left[way, k] >= abs(gap) - 1e-6:
+            break
+        for i in {int(k), int(partner[way, k])}:
+            gap -= steps[i]
+            out[free[i]] = 1 - out[free[i]]
+
+
 def _settle_block(docs: pd.DataFrame) -> pd.DataFrame:
     docs = docs.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")  # small ones stay open
     first = docs.iloc[0]

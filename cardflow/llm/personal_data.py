@@ -14,7 +14,9 @@ so a very long one costs in proportion to its length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -78,7 +80,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if not text:
         return []
     sure = [(s, "email", e, 0.95) for s, e in emails(text)]
-    sure += [(m.start(), "ip", m.end(), 0.6) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    sure += [(m.start(), "ip", m.end(), 0.6) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     sure += [(m.start(), "card", m.end(), 0.9) for m in _CARD.finditer(text) if len(d := _digits(m[0])) <= 19 and luhn(d)]
     sure += [(m.start(), "phone", m.end(), 0.7) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     plausible = [(m.start(), "bank_account", m.end(), 0.9) for m in _BANK_ACCOUNT.finditer(text) if mod97(m[0].replace(" ", ""))]
@@ -88,8 +90,11 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
             plausible.append((m.start(), kind, m.end(), 0.35 + (0.4 if hints.search(near) else 0)))
     found = list(sure)
     if plausible:
+        starts = sorted(s for s, _, _, _ in sure)
+        ends = list(accumulate((e for _, _, e, _ in sorted(sure)), max))
         for start, kind, end, score in plausible:
-            if score >= LEAST_SCORE and not any(s < end and start < e for s, _, e, _ in sure):
+            before = bisect_left(starts, end)  # of these spans, one overlaps if the last end is behind the start
+            if score >= LEAST_SCORE and not (before and ends[before - 1] > start):
                 found.append((start, kind, end, score))
     found.sort(key=lambda x: (x[0], KINDS.index(x[1])))
     return [(kind, start, end, score) for start, kind, end, score in found]

@@ -8,9 +8,11 @@ Rules: a text needs ten words; at most a fifth of its words may stand in
 passages of five words that occur twice; and each row of ``RULES`` must hold.
 A null text counts as empty and is rejected.  Repeated rows are judged alike.
 
-Stop words are only asked of texts in the letters of the languages that have a
-list.  In scripts without spaces, two characters count as a word where the
-rules need a number of words.
+Stop words, in any case, are only asked of texts known to be in a language that
+has a list: many of their words are on it once marks around them are dropped.
+In scripts without spaces, two characters count as a word where the rules of
+the table need a number of words; ``good`` is the verdict that counts so for the
+ten words too, and does not hold the lack of spaces against a text.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ STOP_WORDS = (
 #: Letters that none of these languages use; a text with one in a hundred characters is in another.
 OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZßàâäæçéèêëîïôöœùûüÿáíóúñÀÂÄÆÇÉÈÊËÎÏÔÖŒÙÛÜŸÁÍÓÚÑªº]]"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Marks that may stand at a word, and the least percentage of stop words, marks aside, by which their languages are known.
+MARKS = ".,;:!?'\"()[]{}#*$%&|<>"
+KNOWN_PERCENT = 12
+VOWELS, CONSONANTS = "aeiouyàâäæéèêëîïôöœùûüÿáíóúãõåøıőű", "bcdfghjklmnpqrstvwxzßçñ"
 
 
 class Rule(NamedTuple):
@@ -60,6 +66,7 @@ RULES = (
     Rule("word_length", "word_chars", "size", 2.0, 14.0),
     Rule("symbols", "n_symbols", "size", None, 0.1),
     Rule("stop_words", "n_stop_words", "listed_size", 0.05, None),
+    Rule("vowels", "n_vowels", "n_latin", 0.2, None),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.4),
 )
 
@@ -105,6 +112,10 @@ def repeated_words(found: Column, width: int = PASSAGE_WORDS) -> Column:
     )
 
 
+def _stop_words(found: Column) -> Column:
+    return F.size(F.filter(found, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("bigint")
+
+
 def statistics(text: Column) -> Column:
     """All statistics of a text as one struct, each of type long."""
     text = F.coalesce(text, F.lit(""))
@@ -120,7 +131,7 @@ def statistics(text: Column) -> Column:
                 F.size(ls).cast("bigint").alias("n_lines"),
                 (F.size(ls) - F.size(F.array_distinct(ls))).cast("bigint").alias("n_dup_lines"),
                 repeated_words(w).alias("n_repeat_words"),
-                F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"),
+                _stop_words(w).alias("n_stop_words"),
             ),
         )
 
@@ -139,28 +150,43 @@ def holds(rules: Sequence[Rule], stats: Column) -> Column:
     return verdict
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
-    """``docs`` with ``quality``: its statistics, ``base_failed`` and the verdict ``kept``.
+def verdict(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """A text's statistics with ``base_failed``, ``kept`` and ``good``, as one struct.
 
-    An input column named ``quality`` is replaced.
+    As one expression it measures each text once, also in a filter that Spark moves into the scan.
     """
-    text = F.coalesce(F.col(text), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
 
     def sized(s: Column) -> Column:
-        """``s`` with the number of words for the rules, and that of words in languages with a list of stop words."""
+        """``s`` with what the rules alone need to know."""
 
         def of(other: Column) -> Column:
             unspaced = F.when(other > 0, F.regexp_count(text, F.lit(UNSPACED))).otherwise(0)
             half = F.shiftright(unspaced, 1)
             size = F.when(2 * unspaced > s["word_chars"], half).otherwise(F.greatest(s["n_words"], half))
-            listed = F.when(100 * other < s["word_chars"], s["n_words"]).otherwise(0)
-            return s.withField("size", size).withField("listed_size", listed)
+            few = 20 * s["n_stop_words"] < s["n_words"]  # only then do the marks matter
+            named = F.when(few, _stop_words(words(F.translate(text, MARKS, "")))).otherwise(0)
+            listed = (100 * other < s["word_chars"]) & (100 * named >= KNOWN_PERCENT * s["n_words"])
+            plain = F.lower(text)
+            vowels, consonants = (F.length(plain) - F.length(F.translate(plain, x, "")) for x in (VOWELS, CONSONANTS))
+            s_ = s.withField("size", size).withField("listed_size", F.when(listed, s["n_words"]).otherwise(0))
+            return s_.withField("n_vowels", vowels).withField("n_latin", vowels + consonants)
 
         return let(F.regexp_count(text, F.lit(OTHER_LETTERS)), of)
 
-    def verdict(s: Column) -> Column:
-        failed = (F.greatest(s["n_words"], s["size"]) < MIN_WORDS) | (100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"])
-        return s.withField("base_failed", failed).withField("kept", ~failed & holds(rules, s)).dropFields("size", "listed_size")
+    def decided(s: Column) -> Column:
+        repeats = 100 * s["n_repeat_words"] > MAX_REPEATED_PERCENT * s["n_words"]
+        good = (F.greatest(s["n_words"], s["size"]) >= MIN_WORDS) & ~repeats & holds(rules, s)
+        failed = (s["n_words"] < MIN_WORDS) | repeats
+        s = s.withField("base_failed", failed).withField("good", good).withField("kept", ~failed & good)
+        return s.dropFields("size", "listed_size", "n_vowels", "n_latin")
+
+    return let(let(statistics(text), sized), decided)
 
-    # A filter on the verdict moves into the scan; as one expression it measures each text once, not once a rule.
-    return docs.withColumn("quality", let(let(statistics(text), sized), verdict))
+
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+    """``docs`` with ``quality``, the :func:`verdict` on each text.
+
+    An input column named ``quality`` is replaced.
+    """
+    return docs.withColumn("quality", verdict(F.col(text), rules))
