@@ -21,8 +21,8 @@ from cardflow.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out the documents that the quality rules reject."""
-    return quality.judge(docs).filter("quality.kept").select(*docs.columns)
+    """Leave out the documents that the quality rules reject; scripts without spaces need no spaces."""
+    return docs.filter(quality.verdict(F.col("text"))["good"])
 
 
 def _with_ids(docs: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def _with_ids(docs: DataFrame) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of near copies.
 
-    Documents without an id are given new ones above all others first.
+    Documents without an id are given new ones above all others first.  Rows that share an
+    id are one document, so different documents need different ids.
     """
     docs = _with_ids(docs)
     groups = jaccard_join.similar_documents(docs)
@@ -56,9 +57,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, up to three times."""
     sizes = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
-    taken = mixing.mix(sizes).filter("copies > 0").select("doc_id", "copies")
-    each = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, "doc_id").withColumn("_copy", each).select(*docs.columns)
+    times = F.array_repeat(F.lit(0), F.col("copies"))
+    taken = mixing.mix(sizes).filter("copies > 0").select("doc_id", times.alias("_times"))
+    return docs.join(taken, "doc_id").withColumn("_times", F.explode("_times")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
