@@ -34,8 +34,8 @@ from cardflow.operators.graph import component_labels
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Most rows of a group, of the queries compared with it at a time, and about the most tokens of either.
-GROUP_ROWS = 1024
-QUERY_ROWS = 1024
+GROUP_ROWS = 512
+QUERY_ROWS = 512
 PART_TOKENS = 1_000_000
 #: Tokens ordered last: those that open at least ``COMMON_IN`` documents, at most ``COMMON_MOST`` of them (8 bytes each).
 COMMON_IN = 24
@@ -44,7 +44,7 @@ COMMON_MOST = 250_000
 LEAST_SHARED = 4
 #: Up to so many rows of ids or keys are sent to the rows they belong to; beyond that, both sides are shuffled.
 BROADCAST_ROWS = 1_000_000
-_COLUMNS = 4_096
+_COLUMNS = 2_048
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -105,8 +105,11 @@ def _similar(rows: list[np.ndarray], others: int, percent: int) -> np.ndarray:
         dense = np.zeros((len(rows), _COLUMNS), dtype=np.float32)
         dense[row[part], column[part] - low] = 1
         both += dense @ dense[:others].T
-    union = sizes[:, None] + sizes[None, :others] - both.astype(np.int64)
-    return 100 * both.astype(np.int64) >= percent * union
+    similar = np.empty(both.shape, dtype=bool)
+    for low in range(0, others, 64):
+        met = both[:, low : low + 64].astype(np.int64)
+        similar[:, low : low + 64] = 100 * met >= percent * (sizes[:, None] + sizes[None, low : min(low + 64, others)] - met)
+    return similar
 
 
 def _edges(ids: np.ndarray, similar: np.ndarray) -> pd.DataFrame:

@@ -8,7 +8,7 @@ Rules: a text needs ten words; at most a fifth of its words may stand in
 passages of five words that occur twice; and each row of ``RULES`` must hold.
 A null text counts as empty and is rejected.  Repeated rows are judged alike.
 
-Stop words, in any case, are only asked of texts known to be in a language that
+Stop words, in small, capital or mixed letters, are only asked of texts known to be in a language that
 has a list: many of their words are on it once marks around them are dropped.
 In scripts without spaces, two characters count as a word where the rules of
 the table need a number of words; ``good`` is the verdict that counts so for the
@@ -113,7 +113,8 @@ def repeated_words(found: Column, width: int = PASSAGE_WORDS) -> Column:
 
 
 def _stop_words(found: Column) -> Column:
-    return F.size(F.filter(found, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("bigint")
+    spelled = [f(w) for w in STOP_WORDS for f in (str, str.capitalize, str.upper)]
+    return F.size(F.filter(found, lambda x: x.isin(*spelled))).cast("bigint")
 
 
 def statistics(text: Column) -> Column:
@@ -164,11 +165,11 @@ def verdict(text: Column, rules: Sequence[Rule] = RULES) -> Column:
             unspaced = F.when(other > 0, F.regexp_count(text, F.lit(UNSPACED))).otherwise(0)
             half = F.shiftright(unspaced, 1)
             size = F.when(2 * unspaced > s["word_chars"], half).otherwise(F.greatest(s["n_words"], half))
-            few = 20 * s["n_stop_words"] < s["n_words"]  # only then do the marks matter
+            few = 20 * s["n_stop_words"] < s["n_words"]  # a text with more is in a language with a list
             named = F.when(few, _stop_words(words(F.translate(text, MARKS, "")))).otherwise(0)
             listed = (100 * other < s["word_chars"]) & (100 * named >= KNOWN_PERCENT * s["n_words"])
             plain = F.lower(text)
-            vowels, consonants = (F.length(plain) - F.length(F.translate(plain, x, "")) for x in (VOWELS, CONSONANTS))
+            vowels, consonants = (F.when(few, F.length(plain) - F.length(F.translate(plain, x, ""))).otherwise(0) for x in (VOWELS, CONSONANTS))
             s_ = s.withField("size", size).withField("listed_size", F.when(listed, s["n_words"]).otherwise(0))
             return s_.withField("n_vowels", vowels).withField("n_latin", vowels + consonants)
 
