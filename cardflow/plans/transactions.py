@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import aggregates as agg
 from cardflow.operators.envelope import TRANSACTION_FIELDS, decoded
 from cardflow.operators.fraud import account_history
+from cardflow.operators.fraud_model import learn_surprise, surprise
 from cardflow.operators.refresh import POSITION, winners
 from cardflow.operators.requests import accepted_transactions
 from cardflow.operators.restore import restore_transactions
@@ -81,3 +82,14 @@ def fraud_features_job(spark: SparkSession, root: str) -> DataFrame:
     features = account_history(archived_transactions(spark, root))
     write_aggregate(features, area, "fraud_features")
     return read_aggregate(spark, area, "fraud_features", features.schema)
+
+
+def fraud_model_job(spark: SparkSession, root: str, new_days: int = 30) -> DataFrame:
+    """Score the transactions of the last ``new_days`` days by what was ordinary before, and store the scores by day."""
+    area = fresh_dir(spark, "analytics")
+    history = account_history(archived_transactions(spark, root)).checkpoint()
+    last = history.agg(F.max("dt")).first()[0]
+    new = F.col("dt") > F.date_sub(F.lit(last), new_days)
+    scored = surprise(history.filter(new), learn_surprise(history.filter(~new))).select("id", "dt", "account_id", "currency", "amount", "score")
+    write_aggregate(scored, area, "fraud_scores")
+    return read_aggregate(spark, area, "fraud_scores", scored.schema)
