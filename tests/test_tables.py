@@ -13,13 +13,13 @@ from cardflow.session import fresh_dir
 FEED = "feed_seq long, id long, order_date string, order_status_name string, amount string, customer_id string"
 SALE = "id long, order_date date, order_status_name string, amount decimal(10,2), customer_id int"
 
-# The five seed sales of the order table.
+# Sales made up for the tests.
 SEED = [
-    (1, dt.date(2024, 1, 19), "completed", Decimal("250.00"), 123),
-    (2, dt.date(2024, 1, 19), "pending", Decimal("75.50"), 789),
-    (3, dt.date(2024, 1, 19), "completed", Decimal("1200.00"), 456),
-    (4, dt.date(2024, 1, 18), "completed", Decimal("500.00"), 321),
-    (5, dt.date(2024, 1, 18), "cancelled", Decimal("150.00"), 654),
+    (2, dt.date(2024, 3, 6), "cancelled", Decimal("19.99"), 17),
+    (1, dt.date(2024, 3, 7), "completed", Decimal("8.40"), 23),
+    (3, dt.date(2024, 3, 6), "completed", Decimal("310.00"), 17),
+    (4, dt.date(2024, 3, 7), "pending", Decimal("42.10"), 5),
+    (5, dt.date(2024, 3, 7), "completed", Decimal("0.75"), 61),
 ]
 
 
@@ -94,22 +94,22 @@ def test_seed_sales_loaded_twice_without_ids(spark):
 
 
 def test_order_status_stats_of_seed_sales(spark):
-    sale = spark.createDataFrame(SEED + [(6, None, "completed", None, 1), (7, dt.date(2024, 1, 18), None, None, 1)], SALE)
+    sale = spark.createDataFrame(SEED + [(6, None, "completed", None, 1), (7, dt.date(2024, 3, 6), None, None, 1)], SALE)
     got = sorted(tuple(r) for r in order_status_stats(sale).collect())
     assert got == [
-        (dt.date(2024, 1, 18), "cancelled", 1),
-        (dt.date(2024, 1, 18), "completed", 1),
-        (dt.date(2024, 1, 19), "completed", 2),
-        (dt.date(2024, 1, 19), "pending", 1),
+        (dt.date(2024, 3, 6), "cancelled", 1),
+        (dt.date(2024, 3, 6), "completed", 1),
+        (dt.date(2024, 3, 7), "completed", 2),
+        (dt.date(2024, 3, 7), "pending", 1),
     ]
 
 
 def test_upsert_keeps_other_statuses(spark):
     target = order_status_stats(spark.createDataFrame(SEED, SALE))
-    fresh = spark.createDataFrame([(dt.date(2024, 1, 19), "completed", 9)], "dt date, order_status_name string, orders_count int")
+    fresh = spark.createDataFrame([(dt.date(2024, 3, 7), "completed", 9)], "dt date, order_status_name string, orders_count int")
     got = {(r[0], r[1]): r[2] for r in upsert_aggregate(target, fresh, ["dt", "order_status_name"]).collect()}
-    assert got[(dt.date(2024, 1, 19), "completed")] == 9
-    assert got[(dt.date(2024, 1, 19), "pending")] == 1
+    assert got[(dt.date(2024, 3, 7), "completed")] == 9
+    assert got[(dt.date(2024, 3, 7), "pending")] == 1
     assert len(got) == 4
 
 
