@@ -162,12 +162,15 @@ def top_customers(sale: DataFrame, k: int = 100) -> DataFrame:
 
 
 def order_status_rollup(sale: DataFrame) -> DataFrame:
-    """Order counts at four levels: (month, day, status), (month, day), month, overall."""
-    base = sale.filter(F.col("order_date").isNotNull()).select(
-        F.date_format("order_date", "yyyy-MM").alias("month"), F.col("order_date").alias("dt"), "order_status_name"
-    )
+    """Order counts at four levels: (month, day, status), (month, day), month, overall.
+
+    Orders are counted per day and status first, so that only these counts are repeated
+    for the levels.
+    """
+    daily = sale.filter(F.col("order_date").isNotNull()).groupBy(F.col("order_date").alias("dt"), "order_status_name")
+    base = daily.agg(F.count(F.lit(1)).alias("_n")).withColumn("month", F.date_format("dt", "yyyy-MM"))
     rolled = base.rollup("month", "dt", "order_status_name").agg(
-        F.count(F.lit(1)).alias("orders_count"), F.grouping_id().alias("_gid")
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("orders_count"), F.grouping_id().alias("_gid")
     )
     level = (
         F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).when(F.col("_gid") == 3, 2).otherwise(3)

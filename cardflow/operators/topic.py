@@ -182,7 +182,9 @@ def apply_retention(
 
     A record is kept when it is at most ``hours`` old and the bytes of it and
     all newer records (greater offsets) of its partition are at most
-    ``max_bytes``; both limits are inclusive and apply per record.
+    ``max_bytes``; both limits are inclusive and apply per record.  Records before a
+    partition's first one that is young enough neither stay nor count, so only the log's
+    end is sorted.
 
     The running byte sum from the head of each partition is computed in
     blocks of ``offsets_per_block`` offsets: block totals are a small
@@ -191,7 +193,11 @@ def apply_retention(
     block of one partition, however long the partition.
     """
     as_of_ts = F.lit(as_of).cast("timestamp")
-    existing = records.filter(F.col("broker_ts") <= as_of_ts).select(
+    young = F.col("broker_ts") >= as_of_ts - F.expr(f"INTERVAL {int(hours)} HOURS")
+    records = records.filter(F.col("broker_ts") <= as_of_ts)
+    first = records.filter(young).groupBy("topic", "kpartition").agg(F.min("koffset").alias("_first"))
+    # One row a topic partition.
+    existing = records.join(F.broadcast(first), ["topic", "kpartition"]).filter("koffset >= _first").select(
         "topic", "kpartition", "koffset", "broker_ts", utf8_length(F.col("msg_value")).alias("size_bytes"),
         F.floor(F.col("koffset") / F.lit(offsets_per_block)).cast("bigint").alias("_block"),
     )
@@ -208,7 +214,4 @@ def apply_retention(
     newer = existing.withColumn("_in_block", F.sum("size_bytes").over(within)).join(
         block_offsets, ["topic", "kpartition", "_block"]
     )
-    return newer.filter(
-        (F.col("broker_ts") >= as_of_ts - F.expr(f"INTERVAL {int(hours)} HOURS"))
-        & (F.col("_after") + F.col("_in_block") <= max_bytes)
-    ).select("topic", "kpartition", "koffset", "broker_ts", "size_bytes")
+    return newer.filter(young & (F.col("_after") + F.col("_in_block") <= max_bytes)).select("topic", "kpartition", "koffset", "broker_ts", "size_bytes")

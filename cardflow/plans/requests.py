@@ -40,12 +40,11 @@ def requests_of(spark: SparkSession, root: str) -> DataFrame:
 def numbered_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests with defaults and dense ids 1, 2, ... in ``request_seq`` order.
 
-    Range cut points come from the raw ``request_seq`` column, a cheap scan of
-    one Parquet column, so the bodies are parsed only for the counts and the
-    numbering.
+    The parsed requests are written once, as numbering reads its input twice: for the
+    ranges' cut points and for the rows.
     """
     req = requests_of(spark, root)
-    tx = accepted_transactions(req)
+    tx = accepted_transactions(req).select(*(c for c in TX_COLUMNS if c != "id")).checkpoint()
     return assign_ids(tx, "request_seq", start=1, key_source=req.select("request_seq")).select(*TX_COLUMNS)
 
 
@@ -68,7 +67,7 @@ def apply_defaults_job(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_ids_job(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
     req = requests_of(spark, root)
-    tx = accepted_transactions(req).select("request_seq")
+    tx = accepted_transactions(req).select("request_seq").checkpoint()
     return assign_ids(tx, "request_seq", start=start, key_source=req.select("request_seq")).select("request_seq", "id")
 
 
