@@ -114,6 +114,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [_Element("", [], None)]
         self.open = self.elements[:]
+        #: How many elements of each tag are open, so that a stray end tag needs no search.
+        self.open_tags: Counter[str] = Counter()
         self.found: list[tuple[list[tuple[str, _Element]], int, _Element]] = []
         self.parts: list[tuple[str, _Element]] = []
         self.tags = 0
@@ -168,10 +170,11 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.flush()
             if self.open[-1].tag in ("p", "li", "dt", "dd") and (self.open[-1].tag == "p" or tag == self.open[-1].tag):
-                self.open.pop()
+                self._close_from(len(self.open) - 1)
         if tag in VOID:
             return
         self.open.append(_Element(tag, attrs, self.open[-1]))
+        self.open_tags[tag] += 1
         self.elements.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -183,10 +186,12 @@ class _Page(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.flush()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                break
+        if self.open_tags[tag]:
+            self._close_from(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
+
+    def _close_from(self, k: int) -> None:
+        self.open_tags.subtract(e.tag for e in self.open[k:])
+        del self.open[k:]
 
     def handle_data(self, data: str) -> None:
         at = self.open[-1]

@@ -6,12 +6,14 @@ inequality gives a lower bound on their distance, the greatest difference of
 their distances to one pivot.  That bounds the inner product from above, as
 2 <q, x> = |q|^2 + |x|^2 - |q - x|^2.  Candidates are evaluated in order of
 their bounds until no bound reaches the k-th best score so far, so no neighbour
-is missed and most candidates are never evaluated.
+is missed.  How many candidates are left out depends on the vectors: most where
+they form clusters, few where they lie evenly around.
 
 Queries and candidates are dealt to blocks by a hash of their id, and each pair
-of blocks is one task of bounded size.  Vectors are whole numbers, so scores
+of blocks is one task of bounded size.  A block of queries takes ``QUERY_BYTES``,
+as every candidate is sent to each of them.  Vectors are whole numbers, so scores
 are exact; shorter vectors count as padded with zeros.  Rows that share an id
-or a vector are candidates of their own.
+or a vector are candidates of their own, but for queries of the same id.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 48
 PIVOT_SAMPLE = 4096
-QUERY_ROWS = 2048
+QUERY_BYTES = 2**25
 CANDIDATE_ROWS = 8192
 
 
@@ -105,7 +107,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     if not rows or not width or not asked:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     table = pivot_table(usable, choose_pivots(usable), width).checkpoint()
-    q_blocks, x_blocks = -(-asked // QUERY_ROWS), -(-rows // CANDIDATE_ROWS)
+    q_blocks, x_blocks = -(-asked * (8 * width + 4 * PIVOTS) // QUERY_BYTES), -(-rows // CANDIDATE_ROWS)
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
