@@ -6,6 +6,9 @@ key characters as a candidate and slides a window over it; the window's Shannon
 entropy follows from counts that change by one character at each step.  What
 the allow-list describes, such as plain words, is no secret.
 
+Growing arrays are copied at each step, and comparing spans means all with all, so
+texts with many spans are handled in about as many parts as each part has spans.
+
 Spans are in code points, ends exclusive.  A null text counts as empty; a text
 without secrets has an empty list.  Repeated rows give equal results.
 """
@@ -58,6 +61,12 @@ ALLOWED = (
 )
 
 
+def _parts(items: Column) -> Column:
+    """``items`` cut into about as many arrays as each has items."""
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    return let(width, lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), w), lambda i: F.slice(items, i, w)))
+
+
 def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost matches of ``pattern`` that do not overlap, as ``rank, start, end, found``.
 
@@ -82,7 +91,13 @@ def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0)
             kept = F.length(m["part"]) >= least
             return F.struct(end.alias("at"), F.when(kept, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
 
-        return F.aggregate(pieces, start, step, lambda s: s["out"])
+        def append(state: Column, part: Column) -> Column:
+            at = state["at"]
+            moved = F.transform(part["out"], lambda s: F.struct((s["start"] + at).alias("start"), s["rank"].alias("rank"), (s["end"] + at).alias("end"), s["found"].alias("found")))
+            return F.struct((at + part["at"]).alias("at"), F.concat(state["out"], moved).alias("out"))
+
+        placed = let(pieces, lambda p: F.transform(_parts(p), lambda part: F.aggregate(part, start, step)))
+        return F.aggregate(placed, start, append, lambda s: s["out"])
 
     return F.when(F.regexp_like(text, F.lit(pattern)), let(between, place)).otherwise(none)
 
@@ -147,6 +162,17 @@ def _suspicious(found: Column) -> Column:
     return F.when(allowed, False).otherwise(verdict)
 
 
+def _apart(found: Column, known: Column) -> Column:
+    """Those of the spans ``found``, which are in order, that overlap none of ``known``."""
+
+    def of_part(part: Column) -> Column:
+        low, high = F.get(part, F.lit(0))["start"], F.element_at(part, -1)["end"]
+        near = F.filter(known, lambda b: (b["start"] < high) & (low < b["end"]))
+        return let(near, lambda n: F.filter(part, lambda s: ~F.exists(n, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+
+    return F.when((F.size(found) > 0) & (F.size(known) > 0), F.flatten(F.transform(_parts(found), of_part))).otherwise(found)
+
+
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: an array of ``kind, start, end`` by start, then kind.
 
@@ -157,10 +183,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     known = F.concat(*(spans(whole, *p) for p in PATTERNS))
 
     def with_entropy(base: Column) -> Column:
-        loose = F.filter(
-            spans(whole, "entropy", CANDIDATE),
-            lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) & _suspicious(s["found"]),
-        )
+        loose = F.filter(let(spans(whole, "entropy", CANDIDATE), lambda found: _apart(found, base)), lambda s: _suspicious(s["found"]))
         return F.transform(
             F.array_sort(F.concat(base, loose)),
             lambda s: F.struct(
