@@ -1,7 +1,7 @@
 """Text files listed, read and taken up by tasks."""
 
 from cardflow.session import fresh_dir
-from cardflow.sources.archive import read_archive
+from cardflow.sources.archive import compact_archive, read_archive
 from cardflow.sources.text_files import list_text_files, read_text_files, write_text_files
 
 FILES = "object_key string, position int, line string"
@@ -18,6 +18,13 @@ def test_names_and_lines_of_files_stay_out_of_the_driver(spark):
     assert read_archive(spark, root).count() == 80
 
 
+def test_compaction_reads_no_names_into_the_driver(spark):
+    root = fresh_dir(spark, "files")
+    put(spark, root, [(f"archive/dt=2024-01-0{d}/{i}.json", n, f"{d} {i} {n}") for d in (1, 2) for i in range(20) for n in (1, 2)])
+    assert {tuple(r)[1:] for r in compact_archive(spark, root).collect()} == {(20, 40, 1, 40)}
+    assert not [f for f in read_archive(spark, root).inputFiles() if "/archive/" in f]
+
+
 def test_lines_keep_their_text_and_numbers(spark):
     root = fresh_dir(spark, "files")
     lines = ["", " é 🍕 ", "tab\t", " next\x0b\x0c", ""]
