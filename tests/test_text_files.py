@@ -31,3 +31,10 @@ def test_lines_keep_their_text_and_numbers(spark):
     put(spark, root, [("logs/a+b %20", i, line) for i, line in enumerate(lines)] + [("logs/_hidden", 0, "x"), ("logs/.hidden", 0, "x")])
     files = list_text_files(spark, root, ["logs"])
     assert [tuple(r) for r in read_text_files(files, root).collect()] == [("logs/a+b %20", i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_lines_are_numbered_on_from_earlier_files(spark):
+    root = fresh_dir(spark, "files")
+    put(spark, root, [("logs/a", i, f"{i}") for i in range(5)])
+    later = list_text_files(spark, root, ["logs"]).selectExpr("object_key", "7L AS lines_before")
+    assert [r["line_no"] for r in read_text_files(later, root).collect()] == [8, 9, 10, 11, 12]
