@@ -1,5 +1,9 @@
 """Text files listed, read and taken up by tasks."""
 
+import datetime as dt
+
+from cardflow.plans.topic import archive_topic
+from cardflow.schemas import TOPIC_LOG
 from cardflow.session import fresh_dir
 from cardflow.sources.archive import compact_archive, read_archive
 from cardflow.sources.text_files import list_text_files, read_text_files, write_text_files
@@ -25,6 +29,13 @@ def test_compaction_reads_no_names_into_the_driver(spark):
     assert not [f for f in read_archive(spark, root).inputFiles() if "/archive/" in f]
 
 
+def test_archived_topic_is_not_broadcast(spark):
+    record = ("card_tx", 0, 1, None, "x", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    archived = archive_topic(spark.createDataFrame([record], TOPIC_LOG), fresh_dir(spark, "files"))
+    assert archived.count() == 1
+    assert "Broadcast" not in archived._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_keep_their_text_and_numbers(spark):
     root = fresh_dir(spark, "files")
     lines = ["", " é 🍕 ", "tab\t", " next\x0b\x0c", ""]
