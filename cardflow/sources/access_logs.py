@@ -30,6 +30,9 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 ROLE_PATTERN = r"^arn:aws:sts::[^:]*:assumed-role/([^/]+)/.+$"
 LISTING = "REST.GET.BUCKET"
 
+# The folder that log files are delivered to.
+LOG_FOLDER = "access-logs"
+
 # Operations and the action a grant names for them.
 ACTIONS = (
     ("REST.PUT.OBJECT", "put"),
@@ -112,8 +115,3 @@ def read_access_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(records, rejects)``; rejects keep ``log_object`` and the raw line."""
     ok, rejects = split(classify_access_lines(lines))
     return ok.drop("line"), rejects.select("log_object", "line", "reason")
-
-
-def access_log_object(path: Column) -> Column:
-    """The log's object key, from the path of its file."""
-    return F.regexp_extract(path, r"(access-logs/[^/]+)$", 1)

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+from cardflow.operators.refresh import read_totals
 from cardflow.plans.topic import archive_topic
 from cardflow.schemas import TOPIC_LOG
 from cardflow.session import fresh_dir
 from cardflow.sources.archive import compact_archive, read_archive
 from cardflow.sources.text_files import list_text_files, read_text_files, write_text_files
+from cardflow.streaming import jobs
+from cardflow.streaming.arrivals import take_files
+from tests.test_service import message
 
 FILES = "object_key string, position int, line string"
 
@@ -49,3 +53,27 @@ def test_lines_are_numbered_on_from_earlier_files(spark):
     put(spark, root, [("logs/a", i, f"{i}") for i in range(5)])
     later = list_text_files(spark, root, ["logs"]).selectExpr("object_key", "7L AS lines_before")
     assert [r["line_no"] for r in read_text_files(later, root).collect()] == [8, 9, 10, 11, 12]
+
+
+def test_a_repeated_batch_gets_its_own_files_again(spark):
+    log = fresh_dir(spark, "taken")
+
+    def take(names, batch_id):
+        files = spark.createDataFrame([(n,) for n in names], "object_key string")
+        return sorted(r["object_key"] for r in take_files(spark, files, log, batch_id).collect())
+
+    assert take("ab", 0) == ["a", "b"]
+    assert take("abc", 0) == ["a", "b"]
+    assert take("abc", 1) == ["c"]
+    assert take("abc", 2) == []
+    assert take("abcd", 2) == ["d"]
+
+
+def test_totals_take_up_new_files_some_at_a_time(spark):
+    root, out, seen = fresh_dir(spark, "files"), fresh_dir(spark, "totals"), []
+    for wave in range(2):
+        put(spark, root, [(f"archive/dt=2024-01-01/{wave}-{i}.json", 1, message(i, "pending")) for i in range(wave, wave + 5)])
+        for _ in range(2):
+            jobs.etl_stream(spark, root, out, f"{out}/_checkpoint", max_files_per_trigger=2).awaitTermination()
+        seen.append([r["tx_count"] for r in read_totals(spark, out).collect()])
+    assert seen == [[5], [6]]
