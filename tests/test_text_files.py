@@ -77,3 +77,12 @@ def test_totals_take_up_new_files_some_at_a_time(spark):
             jobs.etl_stream(spark, root, out, f"{out}/_checkpoint", max_files_per_trigger=2).awaitTermination()
         seen.append([r["tx_count"] for r in read_totals(spark, out).collect()])
     assert seen == [[5], [6]]
+
+
+def test_access_records_of_a_day_share_a_file(spark):
+    root, out = fresh_dir(spark, "logs"), fresh_dir(spark, "records")
+    line = 'own bucket [0{}/Feb/2024:10:00:00 +0000] 10.0.0.1 - R REST.GET.OBJECT a "GET /a HTTP/1.1" 200 - 5 5'
+    put(spark, root, [(f"access-logs/{i}", d, line.format(d)) for i in range(30) for d in (1, 2, 3)])
+    jobs.access_log_stream(spark, root, out, f"{out}/_checkpoint").awaitTermination()
+    records = jobs.read_access_records(spark, out)
+    assert records.count() == 90 and len(records.inputFiles()) == 3
