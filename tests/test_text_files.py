@@ -6,7 +6,7 @@ from cardflow.operators.refresh import read_totals
 from cardflow.plans.topic import archive_topic
 from cardflow.schemas import TOPIC_LOG
 from cardflow.session import fresh_dir
-from cardflow.sources.archive import compact_archive, read_archive
+from cardflow.sources.archive import compact_archive, read_archive, write_archive
 from cardflow.sources.text_files import list_text_files, read_text_files, write_text_files
 from cardflow.streaming import jobs
 from cardflow.streaming.arrivals import take_files
@@ -55,6 +55,17 @@ def test_lines_are_numbered_on_from_earlier_files(spark):
     assert [r["line_no"] for r in read_text_files(later, root).collect()] == [8, 9, 10, 11, 12]
 
 
+def test_a_repeated_batch_is_archived_once(spark):
+    root = fresh_dir(spark, "files")
+    lines = spark.createDataFrame([(dt.date(2024, 1, d), f"{d} {i}") for d in (1, 2) for i in range(30)], "dt date, line string")
+    for batch_id in (0, 0, 1, 1):
+        write_archive(lines, root, batch_size=7, batch_id=batch_id)
+    # What a failed attempt left does not count.
+    put(spark, root, [("archive/dt=2024-01-01/part-lost.json", 1, "lost")])
+    assert sorted(r["line"] for r in read_archive(spark, root).collect()) == sorted(2 * [r["line"] for r in lines.collect()])
+    assert max(r["count"] for r in read_archive(spark, root).groupBy("object_key").count().collect()) == 7
+
+
 def test_a_repeated_batch_gets_its_own_files_again(spark):
     log = fresh_dir(spark, "taken")
 
