@@ -18,13 +18,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range when the range count is derived from the input size.
-ROWS_PER_RANGE = 1_000_000
+# Rows per range when the range count is derived from the input size.  What is made of
+# the numbered rows, such as messages, is written and read in as many parts.
+ROWS_PER_RANGE = 100_000
 LOCAL_BITS = 33
 
 
 def range_count(df: DataFrame, key_source: DataFrame | None, rows: int | None = None) -> int:
-    """Ranges to number in: one per million rows when the size is known.
+    """Ranges to number in: one per ``ROWS_PER_RANGE`` rows when the size is known.
 
     The size comes from ``rows`` or from counting ``key_source`` (a cheap
     frame such as one Parquet column, whose count the footers answer);

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cardflow.operators.ids import assign_ids
 from cardflow.operators.refresh import read_totals
 from cardflow.plans.topic import archive_topic
 from cardflow.schemas import TOPIC_LOG
@@ -66,6 +67,12 @@ def test_a_repeated_batch_is_archived_once(spark):
     assert max(r["count"] for r in read_archive(spark, root).groupBy("object_key").count().collect()) == 7
 
 
+def test_numbered_rows_lie_in_many_parts(spark):
+    numbered = assign_ids(spark.range(250_000).withColumnRenamed("id", "n"), "n", rows=250_000)
+    assert numbered.filter("id <> n + 1").isEmpty()
+    assert numbered.rdd.getNumPartitions() == 3
+
+
 def test_a_repeated_batch_gets_its_own_files_again(spark):
     log = fresh_dir(spark, "taken")
 
