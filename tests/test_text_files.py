@@ -8,7 +8,7 @@ from cardflow.plans.topic import archive_topic
 from cardflow.schemas import TOPIC_LOG
 from cardflow.session import fresh_dir
 from cardflow.sources.archive import compact_archive, read_archive, write_archive
-from cardflow.sources.text_files import list_text_files, read_text_files, write_text_files
+from cardflow.sources.text_files import count_lines, list_text_files, open_store, read_text_files, write_text_files
 from cardflow.streaming import jobs
 from cardflow.streaming.arrivals import take_files
 from tests.test_service import message
@@ -49,6 +49,19 @@ def test_lines_keep_their_text_and_numbers(spark):
     assert [tuple(r) for r in read_text_files(files, root).collect()] == [("logs/a+b %20", i, line) for i, line in enumerate(lines, 1)]
 
 
+def test_lines_are_counted_as_they_are_read(spark):
+    root = fresh_dir(spark, "files")
+    store, base = open_store(root)
+    store.create_dir(f"{base}/logs")
+    for name, text in {"none": b"", "empty": b"\n", "open end": b"a\nb", "returns": b"a\rb\r\nc\n", "bytes": b"\xff\x85\n\xe2\x80\xa8\n"}.items():
+        with store.open_output_stream(f"{base}/logs/{name}") as out:
+            out.write(text)
+    files = list_text_files(spark, root, ["logs"])
+    counted = {r["object_key"]: r["lines"] for r in count_lines(files, root).collect()}
+    assert counted == {"logs/empty": 1, "logs/open end": 2, "logs/returns": 3, "logs/bytes": 2}
+    assert counted == {r["object_key"]: r["count"] for r in read_text_files(files, root).groupBy("object_key").count().collect()}
+
+
 def test_lines_are_numbered_on_from_earlier_files(spark):
     root = fresh_dir(spark, "files")
     put(spark, root, [("logs/a", i, f"{i}") for i in range(5)])
