@@ -11,6 +11,7 @@ from cardflow.session import fresh_dir
 from cardflow.sources import archive
 from cardflow.sources.archive import compact_archive, read_archive, write_archive, write_batch_files
 from cardflow.sources.requests import read_raw, write_raw
+from cardflow.sources.text_files import write_text_files
 
 UTC = dt.timezone.utc
 
@@ -41,6 +42,20 @@ def test_read_archive_prunes_days(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*dt#", plan)
 
 
+def test_manifest_has_a_file_a_month_and_is_read_with_one_a_day(spark):
+    root = fresh_dir(spark, "arch")
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    write_text_files(spark.createDataFrame([(f"archive/dt={d}/a.json", 1, f"{d}") for d in days], "object_key string, position int, line string"), root).count()
+    by_day = spark.createDataFrame([(d, f"archive/dt={d}/a.json", 1, False, None) for d in days], "dt date, object_key string, lines bigint, replaces boolean, batch_id bigint")
+    by_day.write.partitionBy("dt").parquet(f"{archive.manifest_path(root)}/version=1")
+    write_archive(spark.createDataFrame([(d, f"{d} again") for d in days], "dt date, line string"), root)
+    assert len(spark.read.parquet(f"{archive.manifest_path(root)}/version=2").inputFiles()) == 2
+    for day in (days[0], days[40]):
+        assert {r["line"] for r in read_archive(spark, root, dates=[str(day)]).collect()} == {f"{day}", f"{day} again"}
+    assert {tuple(r) for r in compact_archive(spark, root).collect()} == {(d, 2, 2, 1, 2) for d in days}
+    assert read_archive(spark, root).count() == 120
+
+
 def by_name(df):
     """Lines of each day in the order of file name and line number."""
     days = {}
